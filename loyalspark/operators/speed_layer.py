@@ -78,9 +78,11 @@ def _batch_side(balances: DataFrame) -> DataFrame:
 
 
 def _delta_side(deltas: DataFrame) -> DataFrame:
-    return keyed_view(deltas, K + ["amount", "maxdate"]).select(
+    if "written_at" not in deltas.columns:
+        deltas = deltas.withColumn("written_at", F.lit(None).cast("timestamp_ntz"))
+    return keyed_view(deltas, K + ["amount", "maxdate", "written_at"]).select(
         *K, F.lit(True).alias("_has_d"), F.col("amount").alias("_d_amount"),
-        F.col("maxdate").alias("_d_maxdate"))
+        F.col("maxdate").alias("_d_maxdate"), F.col("written_at").alias("_d_written_at"))
 
 
 def batch_balance_lookup(purchases: DataFrame, balances: DataFrame) -> DataFrame:
@@ -165,23 +167,24 @@ def per_chunk(view: DataFrame, hot: DataFrame) -> DataFrame:
     return tagged.withColumn("_chunk", F.explode(chunks)).drop("_pieces")
 
 
-def fold_deltas(rows: DataFrame) -> DataFrame:
+def fold_deltas(rows: DataFrame, keys: list[str] = K) -> DataFrame:
     """Fold gated rows into each key's delta in ``seq`` order.
 
     ``rows`` holds ``seq, K, _chunk, increment, mark`` and the initial state
     ``_has_d, _d_amount, _d_maxdate`` (other columns are kept) and is
     expected to be hash-partitioned by ``K + _chunk``.  Adds ``delta``,
-    ``maxdate`` and ``accepted``.
+    ``maxdate`` and ``accepted``.  ``keys`` names the fold's state key (``K``,
+    or ``K`` plus an epoch number when state can expire).
     """
     inc, mark, seq = F.col("increment"), F.col("mark"), F.col("seq")
     has0 = F.coalesce(F.col("_has_d"), F.lit(False))
-    a0 = F.coalesce(F.col("_d_amount"), F.lit(0)).cast("bigint")
-    m0 = F.col("_d_maxdate")
+    a0 = F.when(has0, F.coalesce(F.col("_d_amount"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    m0 = F.when(has0, F.col("_d_maxdate"))
     acc1 = (inc > 0) & (~has0 | _after(mark, m0))
     cand = acc1 & ((a0 + inc) > 0)
     rows = rows.withColumn("_acc1", acc1).withColumn("_cand", cand)
 
-    chunk_keys = K + ["_chunk"]
+    chunk_keys = keys + ["_chunk"]
     w_chunk = Window.partitionBy(*chunk_keys).orderBy("seq")
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -193,8 +196,8 @@ def fold_deltas(rows: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_cand"), seq)).alias("_c_first"),
         F.max(F.when(inc > 0, mark)).alias("_c_max_all"),
         F.max(pos_after_cand).alias("_c_max_from_first")))
-    whole_key = Window.partitionBy(*K)
-    key_before = Window.partitionBy(*K).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(*keys)
+    key_before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary1 = summary1.withColumn(
         "_p_chunk", F.min(F.when(F.col("_c_first").isNotNull(), F.col("_chunk"))).over(whole_key))
     contribution = (F.when(F.col("_p_chunk").isNull() | (F.col("_chunk") < F.col("_p_chunk")), F.lit(None))
@@ -257,7 +260,8 @@ def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
     else:
         rows = rows.select("*", F.lit(None).cast("boolean").alias("_has_d"),
                            F.lit(None).cast("bigint").alias("_d_amount"),
-                           F.lit(None).cast("timestamp_ntz").alias("_d_maxdate"))
+                           F.lit(None).cast("timestamp_ntz").alias("_d_maxdate"),
+                           F.lit(None).cast("timestamp_ntz").alias("_d_written_at"))
     return rows
 
 
