@@ -27,24 +27,27 @@ def first_request_per_card(requests: DataFrame, stored_members: DataFrame) -> Da
     return requests.join(fresh, ["cardnumber", "seq"], "left_semi")
 
 
-def assign_member_ids(accepted: DataFrame, stored_members: DataFrame) -> DataFrame:
-    """New member ids above every stored id, in ``seq`` order of the accepted requests.
+def assign_ids(rows: DataFrame, base: int, id_col: str = "id", order_col: str = "seq") -> DataFrame:
+    """Number rows ``base + 1, base + 2, ...`` in ``order_col`` order.
 
-    The numbering is a rank over ``seq``; to keep it parallel the rank is
-    computed per range partition of seq plus a prefix of partition counts
-    (no single-partition window).  The offsets table has one row per
-    partition, so broadcasting it is bounded.
+    The rank is computed per range partition of ``order_col`` plus a prefix
+    of partition counts, so no single-partition window is needed.  The
+    offsets table has one row per partition, which bounds its broadcast.
     """
-    base = stored_members.agg(F.max("id")).first()[0] or 0
-    ranged = accepted.repartitionByRange("seq").withColumn("_pid", F.spark_partition_id())
+    ranged = rows.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+        "_pid", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_off"))
-    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy("seq")))
+    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
     numbered = local.join(F.broadcast(offsets), "_pid")
     new_id = (F.lit(base) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("bigint")
-    return numbered.withColumn("id", new_id).drop("_pid", "_pos", "_off")
+    return numbered.withColumn(id_col, new_id).drop("_pid", "_pos", "_off")
+
+
+def max_id(df: DataFrame, column: str) -> int:
+    """The largest value of an id column (0 for an empty table): one scalar to the driver."""
+    return df.agg(F.max(column)).first()[0] or 0
 
 
 def enrol_members(stored: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -55,7 +58,7 @@ def enrol_members(stored: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     """
     accepted = first_request_per_card(requests, stored)
     refused = requests.join(accepted.select("seq"), "seq", "left_anti")
-    new = assign_member_ids(accepted, stored).select(*MEMBER_COLUMNS)
+    new = assign_ids(accepted, max_id(stored, "id")).select(*MEMBER_COLUMNS)
     return stored.select(*MEMBER_COLUMNS).unionByName(new), new, refused
 
 

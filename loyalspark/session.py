@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,6 +19,7 @@ ENGINE_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -49,21 +49,26 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` (a path every executor can
     reach).  Only when the session names none -- local runs and tests -- a
-    private folder under the system temp directory is created and recorded
-    in the session so later calls agree.
+    private folder under the system temp directory is created and set as the
+    session's checkpoint folder so later calls agree.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="loyalspark-")
-    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
-    return configured
+    return configured.rstrip("/")
+
+
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path``, or None when it lives on another file system."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique sub-folder of the shared folder for one run."""
-    path = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique sub-folder path of the shared folder for one run (created by its first writer)."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
