@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from loyalspark.functions.points import month_of, points, year_of
 from loyalspark.operators.balances import keyed_view
 from loyalspark.schemas import K
+from loyalspark.session import shared_dir
 
 DEFAULT_HOT_ROWS = 2_000_000
 MAX_HOT_KEYS = 10_000
@@ -167,7 +168,19 @@ def per_chunk(view: DataFrame, hot: DataFrame) -> DataFrame:
     return tagged.withColumn("_chunk", F.explode(chunks)).drop("_pieces")
 
 
-def fold_deltas(rows: DataFrame, keys: list[str] = K) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once to the session's shared checkpoint folder and cut the lineage.
+
+    The fold reads its input in two passes plus two summaries; reading a
+    checkpoint (which keeps the hash partitioning on the fold key) avoids
+    re-running the scan, the JSON decode and the view joins for each branch,
+    and a lost executor recomputes nothing upstream.
+    """
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
+def fold_deltas(rows: DataFrame, keys: list[str] = K, checkpoint: bool = True) -> DataFrame:
     """Fold gated rows into each key's delta in ``seq`` order.
 
     ``rows`` holds ``seq, K, _chunk, increment, mark`` and the initial state
@@ -176,6 +189,9 @@ def fold_deltas(rows: DataFrame, keys: list[str] = K) -> DataFrame:
     ``maxdate`` and ``accepted``.  ``keys`` names the fold's state key (``K``,
     or ``K`` plus an epoch number when state can expire).
     """
+    chunk_keys = keys + ["_chunk"]
+    if checkpoint:
+        rows = materialize(rows.repartition(*chunk_keys))
     inc, mark, seq = F.col("increment"), F.col("mark"), F.col("seq")
     has0 = F.coalesce(F.col("_has_d"), F.lit(False))
     a0 = F.when(has0, F.coalesce(F.col("_d_amount"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
@@ -184,7 +200,6 @@ def fold_deltas(rows: DataFrame, keys: list[str] = K) -> DataFrame:
     cand = acc1 & ((a0 + inc) > 0)
     rows = rows.withColumn("_acc1", acc1).withColumn("_cand", cand)
 
-    chunk_keys = keys + ["_chunk"]
     w_chunk = Window.partitionBy(*chunk_keys).orderBy("seq")
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -237,18 +252,31 @@ def fold_deltas(rows: DataFrame, keys: list[str] = K) -> DataFrame:
 
 
 def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFrame | None,
-               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+               hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Purchases gated against the batch view, with their chunk and initial delta state.
 
+    ``hot_rows=None`` skips the key-size pass, for inputs whose size is
+    already bounded (a rate-capped micro-batch).
+
     The batch and delta views are joined on ``K + _chunk``, so the purchases
     are shuffled once and the fold's windows reuse that partitioning.
     """
     p = keyed_purchases(purchases)
-    hot = hot_keys(p, hot_rows)
-    rows = with_chunk(p, hot)
+    if hot_rows is None:
+        hot = None
+        rows = p.withColumn("_chunk", F.lit(0).cast("bigint"))
+    else:
+        hot = hot_keys(p, hot_rows)
+        rows = with_chunk(p, hot)
     chunk_keys = K + ["_chunk"]
+
+    def by_chunk(view: DataFrame) -> DataFrame:
+        if hot is None:
+            return view.withColumn("_chunk", F.lit(0).cast("bigint"))
+        return per_chunk(view, hot)
+
     if balances is not None:
-        rows = rows.join(per_chunk(_batch_side(balances), hot), chunk_keys, "left")
+        rows = rows.join(by_chunk(_batch_side(balances)), chunk_keys, "left")
         has_b = F.coalesce(F.col("_has_b"), F.lit(False))
         gate = gate_columns(has_b, F.col("_b_amount"), F.col("_b_maxdate"))
     else:
@@ -256,7 +284,7 @@ def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
                 F.col("date").alias("mark")]
     rows = rows.select(*p.columns, "_chunk", *gate)
     if deltas is not None:
-        rows = rows.join(per_chunk(_delta_side(deltas), hot), chunk_keys, "left")
+        rows = rows.join(by_chunk(_delta_side(deltas)), chunk_keys, "left")
     else:
         rows = rows.select("*", F.lit(None).cast("boolean").alias("_has_d"),
                            F.lit(None).cast("bigint").alias("_d_amount"),
@@ -266,7 +294,8 @@ def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
 
 
 def delta_fold(purchases: DataFrame, balances: DataFrame | None, deltas: DataFrame | None,
-               hot_rows: int = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+               hot_rows: int | None = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = (),
+               checkpoint: bool = True) -> DataFrame:
     """Keyed state: fold purchases in arrival order into each month's delta.
 
     ``purchases`` are decoded purchases (``seq, member, date, base_points,
@@ -274,7 +303,7 @@ def delta_fold(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
     purchase counts); ``deltas=None`` means empty initial state.  The result
     does not depend on how the input would be split into micro-batches.
     """
-    folded = fold_deltas(gated_rows(purchases, balances, deltas, hot_rows))
+    folded = fold_deltas(gated_rows(purchases, balances, deltas, hot_rows), checkpoint=checkpoint)
     return folded.select(*FOLD_COLUMNS, *keep)
 
 
