@@ -180,14 +180,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def fold_deltas(rows: DataFrame, keys: list[str] = K, checkpoint: bool = True) -> DataFrame:
+def fold_deltas(rows: DataFrame, keys: list[str] = K, checkpoint: bool = True,
+                chunked: bool = True) -> DataFrame:
     """Fold gated rows into each key's delta in ``seq`` order.
 
     ``rows`` holds ``seq, K, _chunk, increment, mark`` and the initial state
     ``_has_d, _d_amount, _d_maxdate`` (other columns are kept) and is
     expected to be hash-partitioned by ``K + _chunk``.  Adds ``delta``,
     ``maxdate`` and ``accepted``.  ``keys`` names the fold's state key (``K``,
-    or ``K`` plus an epoch number when state can expire).
+    or ``K`` plus an epoch number when state can expire).  ``chunked=False``
+    is for inputs where every key is a single chunk (bounded micro-batches):
+    the carries then are plain window aggregates and no summary is joined.
     """
     chunk_keys = keys + ["_chunk"]
     if checkpoint:
@@ -204,6 +207,19 @@ def fold_deltas(rows: DataFrame, keys: list[str] = K, checkpoint: bool = True) -
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    if not chunked:
+        # every key is one piece: the carries are plain window aggregates
+        rows = rows.withColumn("_p", F.min(F.when(F.col("_cand"), seq)).over(Window.partitionBy(*keys)))
+        rows = rows.withColumn("_phase", F.col("_p").isNotNull() & (seq >= F.col("_p")))
+        rows = rows.withColumn("_high", F.max(F.when(F.col("_phase") & (inc > 0), mark)).over(before))
+        accepted_tail = (seq == F.col("_p")) | ((inc > 0) & _after(mark, F.col("_high")))
+        rows = rows.withColumn("_accepted", F.when(F.col("_phase"), accepted_tail)
+                               .otherwise(has0 & F.col("_acc1")))
+        add = F.when(F.col("_phase") & F.col("_accepted"), inc).otherwise(F.lit(0)).cast("bigint")
+        rows = rows.withColumn("_sum_in", F.lit(0).cast("bigint")).withColumn(
+            "_local_sum", F.sum(add).over(upto))
+        return _finish(rows, a0, m0, has0, inc, mark)
+
     # pass 1: the first storing purchase p and the running max of marks from it
     rows = rows.withColumn("_cand_seen", F.max(F.col("_cand")).over(upto))
     pos_after_cand = F.when(F.col("_cand_seen") & (inc > 0), mark)
@@ -238,7 +254,11 @@ def fold_deltas(rows: DataFrame, keys: list[str] = K, checkpoint: bool = True) -
     summary2 = summary2.select(*chunk_keys, F.coalesce(F.sum("_c_sum").over(key_before), F.lit(0))
                                .cast("bigint").alias("_sum_in"))
     rows = rows.join(summary2, chunk_keys, "left")
+    return _finish(rows, a0, m0, has0, inc, mark)
+
 
+def _finish(rows: DataFrame, a0, m0, has0, inc, mark) -> DataFrame:
+    """delta, maxdate and accepted from the phase, running high and running sum."""
     run_sum = F.col("_sum_in") + F.col("_local_sum")
     delta = (F.when(F.col("_phase"), a0 + run_sum)
              .when(has0, F.when(F.col("_acc1"), a0 + inc).otherwise(a0))
@@ -303,7 +323,8 @@ def delta_fold(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
     purchase counts); ``deltas=None`` means empty initial state.  The result
     does not depend on how the input would be split into micro-batches.
     """
-    folded = fold_deltas(gated_rows(purchases, balances, deltas, hot_rows), checkpoint=checkpoint)
+    folded = fold_deltas(gated_rows(purchases, balances, deltas, hot_rows), checkpoint=checkpoint,
+                         chunked=hot_rows is not None)
     return folded.select(*FOLD_COLUMNS, *keep)
 
 
