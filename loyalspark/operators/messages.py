@@ -60,9 +60,20 @@ def _purchase_body_columns(j: Column, date: Column) -> list[Column]:
     ]
 
 
+def _parsed_once(evaluated: DataFrame) -> DataFrame:
+    """The evaluated rows behind a one-row generator.
+
+    A filter on ``reason`` would otherwise be pushed below the projection
+    and copy the JSON parse into every check of the filter; filtering the
+    output of ``inline`` keeps one parse per message, in the scan's stage.
+    """
+    return evaluated.select(F.inline(F.array(F.struct(*[F.col(c) for c in evaluated.columns]))))
+
+
 def _split(evaluated: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    valid = evaluated.where(F.col("reason").isNull()).select(*columns)
-    rejects = evaluated.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
+    once = _parsed_once(evaluated)
+    valid = once.where(F.col("reason").isNull()).select(*columns)
+    rejects = once.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     return valid, rejects
 
 
@@ -72,6 +83,11 @@ PURCHASE_COLUMNS = ["seq", "member", "partner", "amount", "currency",
                     "base_points", "status_points", "date"]
 
 
+def parsed_once(evaluated: DataFrame) -> DataFrame:
+    """Public form of the one-parse barrier, for callers that filter evaluated rows themselves."""
+    return _parsed_once(evaluated)
+
+
 def evaluate_purchase_events(messages: DataFrame) -> DataFrame:
     """Messages with their decoded purchase columns and first failing ``reason``.
 

@@ -271,22 +271,36 @@ def _finish(rows: DataFrame, a0, m0, has0, inc, mark) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
+def find_hot_keys(purchases: DataFrame, hot_rows: int | None) -> DataFrame | None:
+    """The hot keys of keyed purchases as a small local table, or None when there are none.
+
+    The list has at most MAX_HOT_KEYS rows, so bringing it to the driver and
+    broadcasting it back is bounded.  With no hot key the fold runs as plain
+    window passes.
+    """
+    if hot_rows is None:
+        return None
+    found = hot_keys(purchases, hot_rows).collect()
+    if not found:
+        return None
+    spark = purchases.sparkSession
+    schema = "member BIGINT, year INT, month INT, _lo BIGINT, _w BIGINT, _pieces BIGINT"
+    return spark.createDataFrame([tuple(r) for r in found], schema)
+
+
 def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFrame | None,
-               hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+               hot: DataFrame | None = None) -> DataFrame:
     """Purchases gated against the batch view, with their chunk and initial delta state.
 
-    ``hot_rows=None`` skips the key-size pass, for inputs whose size is
-    already bounded (a rate-capped micro-batch).
-
+    ``purchases`` must already be keyed (``keyed_purchases``).  ``hot`` is
+    the hot-key table from ``find_hot_keys`` (None: every key is one chunk).
     The batch and delta views are joined on ``K + _chunk``, so the purchases
     are shuffled once and the fold's windows reuse that partitioning.
     """
-    p = keyed_purchases(purchases)
-    if hot_rows is None:
-        hot = None
+    p = purchases
+    if hot is None:
         rows = p.withColumn("_chunk", F.lit(0).cast("bigint"))
     else:
-        hot = hot_keys(p, hot_rows)
         rows = with_chunk(p, hot)
     chunk_keys = K + ["_chunk"]
 
@@ -322,9 +336,13 @@ def delta_fold(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
     status_points`` ...).  ``balances=None`` means no batch view (every
     purchase counts); ``deltas=None`` means empty initial state.  The result
     does not depend on how the input would be split into micro-batches.
+    ``hot_rows=None`` skips the key-size pass, for inputs whose size is
+    already bounded (a rate-capped micro-batch).
     """
-    folded = fold_deltas(gated_rows(purchases, balances, deltas, hot_rows), checkpoint=checkpoint,
-                         chunked=hot_rows is not None)
+    p = keyed_purchases(purchases)
+    hot = find_hot_keys(p, hot_rows)
+    folded = fold_deltas(gated_rows(p, balances, deltas, hot), checkpoint=checkpoint,
+                         chunked=hot is not None)
     return folded.select(*FOLD_COLUMNS, *keep)
 
 

@@ -251,7 +251,7 @@ def validate_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_enrolment_requests(messages: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(all members, new members, rejects) for a batch of enrolment messages."""
-    evaluated = M.evaluate_enrolments(messages)
+    evaluated = M.parsed_once(M.evaluate_enrolments(messages))
     valid = evaluated.where(F.col("reason").isNull()).select(*M.ENROLMENT_COLUMNS)
     invalid = evaluated.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     everyone, new, refused = L.enrol_members(members, valid)
@@ -296,7 +296,7 @@ def enrolment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def evaluate_purchase_requests(requests: DataFrame, members: DataFrame, accounts: DataFrame):
     """(booked requests with member, rejects) for a batch of purchase request messages."""
-    evaluated = M.evaluate_purchase_requests(requests)
+    evaluated = M.parsed_once(M.evaluate_purchase_requests(requests))
     valid = evaluated.where(F.col("reason").isNull()).select(*M.REQUEST_COLUMNS, "value", "received_at")
     invalid = evaluated.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     resolved = LK.resolve_cards(valid, members)
@@ -351,7 +351,7 @@ def purchase_booking_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def evaluate_offer_messages(messages: DataFrame, members: DataFrame):
     """(accepted offer events, rejects): decodable, known member, partner in the domain."""
-    evaluated = M.evaluate_treatment_events(messages)
+    evaluated = M.parsed_once(M.evaluate_treatment_events(messages))
     invalid = evaluated.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     valid = evaluated.where(F.col("reason").isNull())
     known = members.select(F.col("id").alias("member")).distinct().withColumn("_known", F.lit(True))

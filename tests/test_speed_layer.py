@@ -151,13 +151,14 @@ def test_fold_equals_row_by_row_model(spark, request, folder, hot_rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_fold_with_expiry_equals_model(spark, request, folder):
+@pytest.mark.parametrize("hot_rows", [SL.DEFAULT_HOT_ROWS, 3])
+def test_fold_with_expiry_equals_model(spark, request, folder, hot_rows):
     data_dir = request.getfixturevalue(folder)
     p = _decoded(spark, data_dir, keep=("received_at",))
     b = read_table(spark, data_dir, "monthly_balances")
     d = read_table(spark, data_dir, "delta_balances")
     ref = fold_model(p.toPandas(), b.toPandas(), d.toPandas(), ttl_seconds=172_800)
-    got = fold_with_expiry(p, b, d).toPandas()
+    got = fold_with_expiry(p, b, d, hot_rows=hot_rows).toPandas()
     assert len(got) == len(ref)
     assert _compare(got, ref, with_written=True) == 0
 
