@@ -70,3 +70,32 @@ def test_hot_key_split_is_exact(spark, sf0001):
     a = SL.delta_fold(p, b, d).toPandas()
     c = SL.delta_fold(p, b, d, hot_rows=2).toPandas()
     assert rows(a) == rows(c)
+
+
+def test_assign_ids_is_dense_and_stable_when_cached(spark, data_root):
+    import os
+    from loyalspark.operators.ledger import assign_ids
+    messages = read_table(spark, os.path.join(data_root, "sf0.01"), "purchase_messages")
+    numbered = assign_ids(messages, 100).persist()
+    try:
+        stats = numbered.agg(F.count("*").alias("n"), F.countDistinct("id").alias("d"),
+                             F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+        assert stats.n == messages.count() == stats.d
+        assert (stats.lo, stats.hi) == (101, 100 + stats.n)
+        ordered = numbered.orderBy("seq").select("id").toPandas()["id"]
+        assert ordered.is_monotonic_increasing
+    finally:
+        numbered.unpersist()
+
+
+def test_landed_topic_keeps_every_message(spark, data_root, tmp_path):
+    import os
+    from loyalspark.streaming import topics
+    messages = read_table(spark, os.path.join(data_root, "sf0.01"), "purchase_messages")
+    tagged, size = topics.replay_blocks(messages)
+    assert tagged.count() == messages.count()
+    per_partition = tagged.groupBy("block", "topic_partition").count().agg(F.max("count")).first()[0]
+    assert per_partition <= topics.PER_PARTITION_CAP
+    blocks = topics.land_topic(messages, str(tmp_path / "topic"))
+    landed = spark.read.parquet(str(tmp_path / "topic"))
+    assert landed.count() == messages.count() and blocks == -(-messages.count() // size)
