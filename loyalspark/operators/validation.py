@@ -1,13 +1,13 @@
 """Record validation: every fault of a row, in a fixed order.
 
 Faults are computed as an array of optional labels and compacted, so a row
-lists all its faults in one pass; uniqueness checks are window counts over
-the key (a partitioned window, never a global one).
+lists all its faults in one pass; uniqueness checks are key counts from a
+partial aggregation joined back on the key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalspark.functions.partners import is_partner
@@ -39,11 +39,21 @@ def validate_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
     return _with_errors(joined, checks, ["id"])
 
 
+def _with_count(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Rows with the number of rows sharing their (non-null) key.
+
+    The count is a partial aggregation joined back on the key, so a key held
+    by a large share of the rows is counted map-side rather than buffered in
+    one window partition.
+    """
+    source = df.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
+    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.join(counts, [df[k].eqNullSafe(counts[k]) for k in keys], "left") \
+        .drop(*[counts[k] for k in keys])
+
+
 def validate_members(members: DataFrame) -> DataFrame:
-    by_id = Window.partitionBy("id")
-    by_card = Window.partitionBy("cardnumber")
-    counted = (members.withColumn("_ids", F.count(F.lit(1)).over(by_id))
-               .withColumn("_cards", F.count(F.lit(1)).over(by_card)))
+    counted = _with_count(_with_count(members, ["id"], "_ids"), ["cardnumber"], "_cards")
     checks = _missing(["lastname", "firstname", "cardnumber", "partner", "enrolment_date"])
     checks += [_bad_partner(),
                ("duplicate_id", F.col("id").isNotNull() & (F.col("_ids") > 1)),
@@ -54,8 +64,7 @@ def validate_members(members: DataFrame) -> DataFrame:
 def validate_treatments(treatments: DataFrame, members: DataFrame) -> DataFrame:
     known = members.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     joined = treatments.join(known, treatments["member"] == known["_known"], "left")
-    key = Window.partitionBy("member", "partner", "headline")
-    counted = joined.withColumn("_copies", F.count(F.lit(1)).over(key))
+    counted = _with_count(joined, ["member", "partner", "headline"], "_copies")
     checks = _missing(["partner", "headline", "assigned"])
     checks += [_bad_partner(),
                ("unknown_member", F.col("_known").isNull()),
