@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loyalspark.llm.blocks import Block, binary_column, blocks, joined, ranges, span_hashes
-from loyalspark.llm.places import PACKED, keyed_texts, meet, occurrence, pack, partitions
+from loyalspark.llm.blocks import Block, binary_column, ranges, span_hashes
+from loyalspark.llm.places import PACKED, keyed_texts, meet, occurrence, pack, partitions, repeats, with_keys
 
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = keyed_texts(docs)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, tags, _ in _with_keys(batches):
+        for block, ids, tags, _ in with_keys(batches):
             starts, ends, first = block.words()
             per_row = np.diff(first)
             row = np.repeat(np.arange(block.rows), per_row)
@@ -58,11 +58,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 if len(picked):
                     r = row[chosen[picked]]
                     part = (hashes[picked] >> np.uint64(32)) % np.uint64(count)
-                    yield pack(part.astype(np.int32), ids[r], tags[r], at[chosen[picked]],
+                    yield pack(part.astype(np.int32), ids[r], tags[r], at[chosen[picked]].astype(np.uint32),
                                hashes[picked].astype(np.uint32) if sent else None)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, tags, places in _with_keys(batches):
+        for block, ids, tags, places in with_keys(batches):
             starts, ends, first = block.words()
             row, anchored = places
             last = np.diff(first)[row] - window
@@ -82,11 +82,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 picked = np.sort(picked)
                 if len(picked):
                     part = (hashes[picked] >> np.uint64(17)) % np.uint64(count)
-                    yield pack(part.astype(np.int32), ids[r[picked]], tags[r[picked]], at[picked],
+                    yield pack(part.astype(np.int32), ids[r[picked]], tags[r[picked]], at[picked].astype(np.uint32),
                                hashes[picked] if sent else None)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, _, places in _with_keys(batches):
+        for block, ids, _, places in with_keys(batches):
             starts, ends, first = block.words()
             row, at = places
             marks = np.zeros(len(starts) + 1, np.int32)
@@ -97,35 +97,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 [pa.array(ids), *_kept(block, starts, ends, first, gone)],
                 ["id", "n_words", "n_removed", "removed", "kept_text"])
 
-    shared = meet(texts.mapInArrow(anchors, PACKED), count, _repeats, "u4")
+    shared = meet(texts.mapInArrow(anchors, PACKED), count, repeats, "u4")
     candidates = texts.join(shared.hint("shuffle_hash"), ["id", "tag"])
     repeated = meet(candidates.mapInArrow(windows, PACKED), count, _not_first, "u8")
     return texts.join(repeated.hint("shuffle_hash"), ["id", "tag"], "left").mapInArrow(
         cleaned, "id long, n_words long, n_removed long, removed binary, kept_text string")
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Blocks with their ids and tags and, where joined, (row, place) arrays of each block."""
-    for batch in batches:
-        ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
-        for block in blocks(batch.column("text")):
-            rows = slice(block.first, block.first + block.rows)
-            places = None
-            if "places" in batch.schema.names:
-                column = batch.column("places").slice(block.first, block.rows).fill_null(b"")
-                sizes = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1]) // 4
-                places = np.repeat(np.arange(block.rows), sizes), joined(column, "u4").astype(np.int64)
-            yield block, ids[rows], tags[rows], places
-
-
-def _repeats(ids, tags, places, hashes) -> np.ndarray:
-    order, begin = occurrence(hashes)
-    sizes = np.bincount(begin, minlength=len(order))
-    mask = np.zeros(len(order), bool)
-    mask[order] = sizes[begin] > 1
-    return mask
-
-
 def _later(ids, tags, places, hashes) -> tuple[np.ndarray, np.ndarray]:
     """In the returned order: does the entry's hash also stand at a smaller (id, tag, place)?"""
     order, begin = occurrence(hashes, ids, tags, places)
