@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalspark.llm import places
+from loyalspark.llm.exact_dedup import exact_duplicates
 from loyalspark.llm.substring_dedup import remove_repeated_passages
+from loyalspark.llm.suffix_dedup import remove_repeated_bytes
+from loyalspark.llm.warc_archive import header_field, write_archive
+from loyalspark.session import new_work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +22,54 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(table(spark, data_dir, "documents"), window=20)
     return cleaned.select(places.doc_id_of().alias("doc_id"), "n_words", "n_removed",
                           F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays for every group of equal texts; the older half of the ids is the archive."""
+    return duplicates_by_age(table(spark, data_dir, "documents"))
+
+
+def duplicates_by_age(docs: DataFrame) -> DataFrame:
+    middle = docs.agg(F.expr("min(doc_id) + (max(doc_id) - min(doc_id)) div 2")).first()[0]
+    return exact_duplicates(docs, F.col("doc_id") <= F.lit(middle))
+
+
+DUPLICATE_TEXTS_SQL = r"""
+WITH hashed AS (
+  SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+  FROM documents)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, text_sha256
+FROM hashed WINDOW same AS (PARTITION BY text_sha256)
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, read the archive back and describe each record."""
+    folder = new_work_dir(spark, "warc")
+    write_archive(table(spark, data_dir, "pages"), folder)
+    payloads = (spark.read.parquet(f"{folder}/payloads")
+                .select("digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
+                        F.sha2("payload", 256).alias("payload_digest")))
+    refers_to = F.regexp_extract(header_field("WARC-Refers-To"), r"<urn:page:(-?\d+)>", 1)
+    return spark.read.parquet(f"{folder}/headers").join(payloads, "digest").select(
+        "page_id", "payload_bytes", "payload_digest", header_field("WARC-Type").alias("record_type"),
+        F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"))
+
+
+ARCHIVED_PAGES_SQL = """
+WITH p AS (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+           FROM pages),
+     f AS (SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM p)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= 100 AND page_id <> first_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN payload_bytes >= 100 AND page_id <> first_id THEN first_id END AS refers_to
+FROM f
+"""
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that occur more than once are removed."""
+    cleaned = remove_repeated_bytes(table(spark, data_dir, "documents"), window=200)
+    return cleaned.select(places.doc_id_of().alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                          F.sha2("kept", 256).alias("kept_sha256"))
