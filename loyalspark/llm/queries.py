@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loyalspark.llm import places
 from loyalspark.llm.exact_dedup import exact_duplicates
+from loyalspark.llm.near_dedup import near_duplicates
 from loyalspark.llm.substring_dedup import remove_repeated_passages
 from loyalspark.llm.suffix_dedup import remove_repeated_bytes
 from loyalspark.llm.warc_archive import header_field, write_archive
@@ -73,3 +74,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_bytes(table(spark, data_dir, "documents"), window=200)
     return cleaned.select(places.doc_id_of().alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their 4-word shingles."""
+    return near_duplicates(table(spark, data_dir, "documents"), words=4, percent=80)
