@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loyalspark.llm.components import stored
 from loyalspark.llm.numbering import numbered
 
-GROUPS = 64
+GROUPS = 1000
 _WIDE_SPACE = re.compile(r"[^\S ] | [^\S ]|  |^ | $")
 _SPACED = re.compile(r"(?<=\S)(?= \S)")
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalspark.llm import places
 from loyalspark.llm.exact_dedup import exact_duplicates
+from loyalspark.llm.mixing import mix_sources
 from loyalspark.llm.near_dedup import near_duplicates
+from loyalspark.llm.packing import pack_documents
 from loyalspark.llm.substring_dedup import remove_repeated_passages
 from loyalspark.llm.suffix_dedup import remove_repeated_bytes
+from loyalspark.llm.toxicity import fit_toxicity
+from loyalspark.llm.vector_search import nearest
 from loyalspark.llm.warc_archive import header_field, write_archive
 from loyalspark.session import new_work_dir
 
@@ -79,3 +85,34 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their 4-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of at most 1024 tokens."""
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which documents of all sources are read, large sources held back."""
+    return mix_sources(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+TOXIC_FROM = 0.3
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without the held-out quarter of the labels."""
+    documents = table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return model.score(documents).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
+                                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
