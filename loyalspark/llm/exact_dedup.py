@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +83,8 @@ def exact_duplicates(docs: DataFrame, is_history: Column) -> DataFrame:
                        F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"),
                        F.coalesce(is_history, F.lit(False)).alias("archived"))
 
-    def distinct(part: DataFrame) -> DataFrame:
-        return (part.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
-                .withColumn("shard", F.pmod(F.hash("digest"), F.lit(count))))
-
-    def settle(history: pa.Table, incoming: pa.Table) -> pa.Table:
+    def settle(shard: pa.Table) -> pa.Table:
+        history, incoming = (shard.filter(side) for side in (shard["archived"], pc.invert(shard["archived"])))
         old, new = _digests(history), _digests(incoming)
         index = PerfectHash(old)
         slots = index.slots(old)
@@ -96,12 +94,12 @@ def exact_duplicates(docs: DataFrame, is_history: Column) -> DataFrame:
         member = at >= 0
         member[member] = (held[at[member]] == new[member]).all(axis=1)
         np.add.at(rows_of, at[member], incoming["rows"].to_numpy()[member])
-        fresh = incoming.filter(pa.array(~member)).select(["digest", "first", "rows"])
+        fresh = incoming.filter(pa.array(~member))
         known = pa.table({"digest": pa.array(list(map(bytes, held)), pa.binary()), "first": winner, "rows": rows_of})
-        return pa.concat_tables([known, fresh.cast(known.schema)])
+        return pa.concat_tables([known, fresh.select(known.column_names).cast(known.schema)])
 
-    settled = (distinct(rows.where("archived")).groupBy("shard")
-               .cogroup(distinct(rows.where("NOT archived")).groupBy("shard")).applyInArrow(settle, _SEEN))
+    settled = (rows.groupBy("digest", "archived").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+               .groupBy(F.pmod(F.hash("digest"), F.lit(count))).applyInArrow(settle, _SEEN))
     missing = F.lit((1 << 63) - 1)
     return rows.join(settled, "digest").select(
         F.when(F.col("id") != missing, F.col("id")).alias("doc_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loyalspark.llm import places
 from loyalspark.llm.exact_dedup import exact_duplicates
+from loyalspark.llm.license_scan import fit_license_model, license_notices
 from loyalspark.llm.mixing import mix_sources
 from loyalspark.llm.near_dedup import near_duplicates
 from loyalspark.llm.packing import pack_documents
@@ -116,3 +117,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(documents, table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
     return model.score(documents).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def license_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All licence notices in documents, with their family."""
+    documents = table(spark, data_dir, "documents")
+    return license_notices(documents, fit_license_model(documents))

@@ -80,7 +80,7 @@ def features(texts: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
                                              [*kept, "features"])
 
     types = dict(texts.dtypes)
-    return texts.mapInArrow(run, ", ".join([*(f"{c} {types[c]}" for c in kept), "features array<double>"])).withColumn(
+    return texts.mapInArrow(run, ", ".join([*(f"`{c}` {types[c]}" for c in kept), "features array<double>"])).withColumn(
         "features", array_to_vector("features"))
 
 
@@ -124,6 +124,15 @@ class ToxicityModel:
         return self.calibration.transform(raw).select("doc_id", F.col("prediction").alias("score"))
 
 
+    def keep(self, docs: DataFrame, below: float) -> DataFrame:
+        """The rows of ``docs``, with all their columns, that score less than ``below``."""
+        if self.trees is None:
+            return docs.where(F.lit(self.prior < below))
+        rows = docs.select(F.struct("*").alias("row"), "text")
+        raw = _raw_scores(self.trees, features(rows, self.lexicon))
+        return self.calibration.transform(raw).where(F.col("prediction") < below).select("row.*")
+
+
 def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     scored = trees.setPredictionCol("").setRawPredictionCol("").transform(rows)
     return scored.withColumn("raw", vector_to_array("probability")[1]).drop("probability", "features")
