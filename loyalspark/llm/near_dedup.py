@@ -51,7 +51,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 .agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")))
     candidates = stored(_candidates(distinct.select("id", "sketch")), "candidates")
     ends = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-    involved = stored(texts.join(ends, "id", "left_semi"), "involved-texts")
+    involved = stored(texts.join(ends.hint("shuffle_hash"), "id", "left_semi"), "involved-texts")
 
     # One link for each document first; most others then join documents already connected.
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
@@ -162,15 +162,14 @@ def _candidates(sets: DataFrame) -> DataFrame:
     rows = sets
     for level in range(DEPTH):
         rows = rows.mapInArrow(lambda b, level=level: branch(b, level), "node long, id long, sketch binary")
-        nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by(
-            F.struct("id", "sketch"), F.xxhash64("node", "id")).alias("pivot")).where("size > 1")
-        rows = stored(rows.join(nodes, "node").select(
-            "node", "id", "sketch", "size", F.when(F.col("size") > NODE_SIZE, F.col("pivot")).alias("pivot")), "nodes")
+        nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("node", "id")).alias("pivot"))
+        rows = stored(rows.join(nodes.where("size > 1"), "node"), "nodes")
         small = (rows.where(F.col("size") <= NODE_SIZE).select("node", "id", "sketch")
                  .repartition(partitions(sets.sparkSession), "node").sortWithinPartitions("node"))
         found.append(small.mapInArrow(compare, found_schema))
         rows = rows.where(F.col("size") > NODE_SIZE)
-        found.append(rows.mapInArrow(with_pivot, found_schema))
+        pivots = rows.where("id = pivot").dropDuplicates(["node"]).select("node", F.struct("id", "sketch").alias("pivot"))
+        found.append(rows.drop("pivot").join(pivots, "node").mapInArrow(with_pivot, found_schema))
         if rows.isEmpty():
             break
         rows = rows.select("node", "id", "sketch")
