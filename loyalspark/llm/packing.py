@@ -9,14 +9,15 @@ where they leave the least room.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,38 +25,26 @@ from loyalspark.llm.components import stored
 from loyalspark.llm.numbering import numbered
 
 GROUPS = 1000
-_WIDE_SPACE = re.compile(r"[^\S ] | [^\S ]|  |^ | $")
-_SPACED = re.compile(r"(?<=\S)(?= \S)")
-
-
-class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes, remembering the ids of words seen before.
-
-    Byte-level BPE never joins the text before a single space with the text after it, so texts are
-    cut there and only unknown words are tokenised.
-    """
-
-    def __init__(self, path: str, remembered: int = 300_000) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
-        from tokenizers import Tokenizer
-        self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {}, remembered
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = []
-        for text in texts:
-            if _WIDE_SPACE.search(text):
-                cut.append(_SPACED.split(text))
-            else:
-                head, *rest = text.split(" ")
-                cut.append([head, *map(" ".__add__, rest)])
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = list({word for words in cut for word in words if word not in self.known})
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
-            for word, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+# Where byte-level BPE cuts a text before merging: contractions, words, numbers, other marks, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=4)  # a Python worker serves many tasks
+def byte_tokenizer(path: str) -> tiktoken.Encoding:
+    """The fastest encoder for a byte-level BPE file (JSON with ``vocab`` and ``merges``)."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    vocab, merges = model["vocab"], [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+    merged = [vocab[m.replace(" ", "")] for m in merges]
+    if merged != sorted(merged):
+        raise ValueError(f"{path}: token ids do not follow the order of the merges")
+    # Such files write printable bytes as themselves and the others as characters from 256 on.
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in set(plain)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    single, known = set(byte_of), set(merged)
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocab.items() if token in single or i in known}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False) -> DataFrame:
@@ -65,12 +54,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int =
     ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian 32-bit).
     """
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last = WordTokenizer(tokenizer), np.array([end], np.uint32).tobytes()
+        encoder, last = byte_tokenizer(tokenizer), np.array([end], np.uint32).tobytes()
         for whole in batches:
             for lo in range(0, whole.num_rows, 500):
                 batch, out = whole.slice(lo, 500), []
-                for row, ids in enumerate(words.encode(batch.column("text").fill_null("").to_pylist())):
-                    ids += last
+                for row, text in enumerate(batch.column("text").fill_null("").to_pylist()):
+                    ids = encoder.encode_to_numpy(text, disallowed_special=()).tobytes() + last
                     n, start = len(ids) // 4, 0
                     for piece in range(-(-n // length)):
                         stop = n - (-(-n // length) - 1 - piece) * length
