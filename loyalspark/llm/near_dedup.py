@@ -3,7 +3,8 @@
 Every independent tree sorts documents into nodes by one minwise token; nodes with many documents
 branch again by another token, small ones are compared exhaustively on sketches.  In a node that
 branches, each document is also compared with the node's pivot, so that large groups of near copies
-hang together without comparing all their pairs.  Links are confirmed on the full shingle sets.
+hang together without comparing all their pairs; documents very close to the pivot branch no
+further.  Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ TOKENS = 32  # minwise tokens of a sketch
 TREES = 10
 NODE_SIZE = 64  # documents up to which a node is compared exhaustively
 DEPTH = 6
+SETTLED = 28  # equal tokens with the pivot from which a document branches no further
 _NO_ID = 1 << 62
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -123,6 +125,9 @@ def _candidates(sets: DataFrame) -> DataFrame:
                 keys = mix(tokens[:, :TREES].astype(np.uint64) + (np.arange(1, TREES + 1, dtype=np.uint64) << np.uint64(32)))
                 rows = np.repeat(np.arange(len(tokens)), TREES)
             else:
+                pivot = _tokens(batch.column("pivot").field("sketch"))
+                batch = batch.filter(pa.array(_alike(tokens, pivot) < SETTLED))
+                tokens = _tokens(batch.column("sketch"))
                 node = batch.column("node").to_numpy().view(np.uint64)
                 chosen = (mix(node + np.uint64(level)) % np.uint64(TOKENS)).astype(np.int64)
                 rows = np.arange(len(tokens))
@@ -169,10 +174,11 @@ def _candidates(sets: DataFrame) -> DataFrame:
         found.append(small.mapInArrow(compare, found_schema))
         rows = rows.where(F.col("size") > NODE_SIZE)
         pivots = rows.where("id = pivot").dropDuplicates(["node"]).select("node", F.struct("id", "sketch").alias("pivot"))
-        found.append(rows.drop("pivot").join(pivots, "node").mapInArrow(with_pivot, found_schema))
+        with_pivots = rows.drop("pivot").join(pivots, "node")
+        found.append(with_pivots.mapInArrow(with_pivot, found_schema))
         if rows.isEmpty():
             break
-        rows = rows.select("node", "id", "sketch")
+        rows = with_pivots.select("node", "id", "sketch", "pivot")
     merged = found[0]
     for part in found[1:]:
         merged = merged.union(part)
