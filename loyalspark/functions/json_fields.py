@@ -16,13 +16,21 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(value: Column) -> Column:
-    """Variant of a JSON text, null when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """Variant of a text that holds one JSON value and nothing else, or null.
+
+    The parser stops after the first value, so the text is parsed as the only element of an array:
+    whatever follows the value is then an error or a second element.  Only a text with a closing
+    bracket could end that array itself; it must also parse as a member of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = field(listed, "$[1]").isNull() & (
+        ~value.contains("]") | F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull())
+    return F.when(alone, field(listed, "$[0]"))
 
 
 def is_object(value: Column, parsed: Column) -> Column:
     """True when the text parsed and its top-level value is a JSON object."""
-    return parsed.isNotNull() & F.ltrim(value).startswith("{")
+    return parsed.isNotNull() & F.ltrim(value, F.lit(" \t\r\n")).startswith("{")
 
 
 def field(parsed: Column, path: str) -> Column:

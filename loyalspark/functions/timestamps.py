@@ -10,7 +10,7 @@ session time zone can move a value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOCAL_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+LOCAL_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 
 def has_local_datetime_shape(text: Column) -> Column:
@@ -28,7 +28,4 @@ def parse_local_datetime(text: Column) -> Column:
 
 def format_local_datetime(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` plus ``.fraction`` without trailing zeros when non-zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.when(ts.isNull(), F.lit(None).cast("string")).when(
-        fraction == "", base).otherwise(F.concat(base, F.lit("."), fraction))
+    return F.replace(ts.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))

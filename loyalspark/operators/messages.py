@@ -191,7 +191,7 @@ def enrolment_decode_rejects(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- treatment (offer) events
 
-MEMBER_TEXT = r"^-?[0-9]+$"
+MEMBER_TEXT = r"^-?[0-9]+\z"
 
 
 def evaluate_treatment_events(messages: DataFrame) -> DataFrame:

@@ -45,7 +45,6 @@ from loyalspark.schemas import K
 from loyalspark.session import shared_dir
 
 DEFAULT_HOT_ROWS = 2_000_000
-MAX_HOT_KEYS = 10_000
 
 GATE_COLUMNS = ["seq", "member", "year", "month", "points", "balance", "increment", "mark"]
 FOLD_COLUMNS = ["seq", "member", "year", "month", "points", "balance", "increment",
@@ -136,16 +135,13 @@ def delta_step(purchases: DataFrame, balances: DataFrame, deltas: DataFrame) ->
 def hot_keys(rows: DataFrame, hot_rows: int) -> DataFrame:
     """Keys holding more than ``hot_rows`` rows, with how to cut them into seq ranges.
 
-    Key sizes come from a partial aggregation.  Hot keys are few by
-    construction (at most rows / hot_rows) and are capped at MAX_HOT_KEYS, so
-    the result has a proven size bound and may be broadcast.  A key beyond the
-    cap is still folded correctly, in one piece.
+    Key sizes come from a partial aggregation.  There are at most
+    rows / hot_rows hot keys; the table stays distributed, and adaptive
+    execution broadcasts it only while its measured size allows.
     """
     stats = (rows.groupBy(*K)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
-             .where(F.col("_n") > hot_rows)
-             .orderBy(F.col("_n").desc())
-             .limit(MAX_HOT_KEYS))
+             .where(F.col("_n") > hot_rows))
     pieces = F.ceil(F.col("_n") / F.lit(hot_rows)).cast("bigint")
     width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / pieces).cast("bigint")
     return stats.select(*K, "_lo", width.alias("_w"),
@@ -154,7 +150,7 @@ def hot_keys(rows: DataFrame, hot_rows: int) -> DataFrame:
 
 def with_chunk(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Tag rows with ``_chunk``: 0 for ordinary keys, the seq range for hot keys."""
-    tagged = rows.join(F.broadcast(hot.select(*K, "_lo", "_w")), K, "left")
+    tagged = rows.join(hot.select(*K, "_lo", "_w"), K, "left")
     chunk = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(
         F.floor((F.col("seq") - F.col("_lo")) / F.col("_w"))).cast("bigint")
     return tagged.withColumn("_chunk", chunk).drop("_lo", "_w")
@@ -162,7 +158,7 @@ def with_chunk(rows: DataFrame, hot: DataFrame) -> DataFrame:
 
 def per_chunk(view: DataFrame, hot: DataFrame) -> DataFrame:
     """A key-level view repeated once per chunk of its key (once for ordinary keys)."""
-    tagged = view.join(F.broadcast(hot.select(*K, "_pieces")), K, "left")
+    tagged = view.join(hot.select(*K, "_pieces"), K, "left")
     chunks = F.when(F.col("_pieces").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(
         F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
     return tagged.withColumn("_chunk", F.explode(chunks)).drop("_pieces")
@@ -272,20 +268,14 @@ def _finish(rows: DataFrame, a0, m0, has0, inc, mark) -> DataFrame:
 
 
 def find_hot_keys(purchases: DataFrame, hot_rows: int | None) -> DataFrame | None:
-    """The hot keys of keyed purchases as a small local table, or None when there are none.
+    """The hot keys of keyed purchases, counted once and stored, or None when there are none.
 
-    The list has at most MAX_HOT_KEYS rows, so bringing it to the driver and
-    broadcasting it back is bounded.  With no hot key the fold runs as plain
-    window passes.
+    With no hot key the fold runs as plain window passes.
     """
     if hot_rows is None:
         return None
-    found = hot_keys(purchases, hot_rows).collect()
-    if not found:
-        return None
-    spark = purchases.sparkSession
-    schema = "member BIGINT, year INT, month INT, _lo BIGINT, _w BIGINT, _pieces BIGINT"
-    return spark.createDataFrame([tuple(r) for r in found], schema)
+    found = materialize(hot_keys(purchases, hot_rows))
+    return None if found.isEmpty() else found
 
 
 def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFrame | None,

@@ -34,7 +34,7 @@ def validate_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
     joined = purchases.join(known, purchases["member"] == known["_known"], "left")
     checks = _missing(["member", "partner", "amount", "currency", "base_points", "date", "seq"])
     checks += [_bad_partner(),
-               ("bad_currency", ~F.coalesce(F.col("currency").rlike("^[A-Z]{3}$"), F.lit(False))),
+               ("bad_currency", ~F.coalesce(F.col("currency").rlike(r"^[A-Z]{3}\z"), F.lit(False))),
                ("unknown_member", F.col("_known").isNull())]
     return _with_errors(joined, checks, ["id"])
 

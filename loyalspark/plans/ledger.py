@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loyalspark import schemas
 from loyalspark.functions.partners import is_partner
+from loyalspark.functions.timestamps import format_local_datetime
 from loyalspark.operators import campaigns as C
 from loyalspark.operators import ledger as L
 from loyalspark.operators import lookups as LK
@@ -340,7 +341,7 @@ def purchase_booking_job(spark: SparkSession, data_dir: str, out_dir: str | None
         F.to_json(F.struct(F.struct(F.col("member").alias("id")).alias("member"), "partner", "amount",
                            "currency", F.col("base_points").alias("basePoints"),
                            F.col("status_points").alias("statusPoints"),
-                           F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss").alias("date"))).alias("value"))
+                           format_local_datetime(F.col("date")).alias("date"))).alias("value"))
     views.write_version(events, out, "purchase_events")
     updated = L.book_purchases(accounts, booked_log)
     path = views.write_version(updated, out, "accounts")
