@@ -23,9 +23,12 @@ from loyalspark.llm.places import partitions
 TOKENS = 32  # minwise tokens of a sketch
 TREES = 10
 NODE_SIZE = 64  # documents up to which a node is compared exhaustively
-DEPTH = 6
 SETTLED = 28  # equal tokens with the pivot from which a document branches no further
 _NO_ID = 1 << 62
+# The tokens by which each tree branches, level by level, its own number first.  Once all are used, a
+# node holds equal sketches only, so branching ends.
+_PATHS = np.array([[t, *np.random.default_rng(t).permutation(np.delete(np.arange(TOKENS), t))] for t in range(TREES)])
+_TREE = np.uint64(15)  # the bits of a node's key that hold its tree
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -122,16 +125,19 @@ def _candidates(sets: DataFrame) -> DataFrame:
         for batch in batches:
             tokens = _tokens(batch.column("sketch"))
             if not level:
-                keys = mix(tokens[:, :TREES].astype(np.uint64) + (np.arange(1, TREES + 1, dtype=np.uint64) << np.uint64(32)))
+                tree = np.arange(TREES, dtype=np.uint64)
+                keys = mix(tokens[:, :TREES].astype(np.uint64) + ((tree + np.uint64(1)) << np.uint64(32)))
                 rows = np.repeat(np.arange(len(tokens)), TREES)
             else:
                 pivot = _tokens(batch.column("pivot").field("sketch"))
                 batch = batch.filter(pa.array(_alike(tokens, pivot) < SETTLED))
                 tokens = _tokens(batch.column("sketch"))
                 node = batch.column("node").to_numpy().view(np.uint64)
-                chosen = (mix(node + np.uint64(level)) % np.uint64(TOKENS)).astype(np.int64)
+                tree = node & _TREE
                 rows = np.arange(len(tokens))
-                keys = mix(node ^ mix(tokens[rows, chosen].astype(np.uint64) + np.uint64(level << 32)))
+                chosen = tokens[rows, _PATHS[tree.astype(np.int64), level]]
+                keys = mix(node ^ mix(chosen.astype(np.uint64) + np.uint64(level << 32)))
+            keys = keys & ~_TREE | tree
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.ravel().view(np.int64)), batch.column("id").take(pa.array(rows)),
                  batch.column("sketch").take(pa.array(rows))], ["node", "id", "sketch"])
@@ -165,7 +171,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
     found, found_schema = [], "a long, b long, alike int"
     rows = sets
-    for level in range(DEPTH):
+    for level in range(TOKENS):
         rows = rows.mapInArrow(lambda b, level=level: branch(b, level), "node long, id long, sketch binary")
         nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("node", "id")).alias("pivot"))
         rows = stored(rows.join(nodes.where("size > 1"), "node"), "nodes")

@@ -101,3 +101,14 @@ def test_near_duplicates_equal_brute_force(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pairs_inside_a_mass_of_less_similar_texts_are_linked(spark):
+    """All texts share a long passage, too little for a link; some pairs share nearly all of the rest (made-up words)."""
+    rng = random.Random(5)
+    words = lambda n: [str(rng.random()) for _ in range(n)]
+    shared = words(150)
+    rows = [(i, " ".join(shared + words(50))) for i in range(400)]
+    rows += [(1000 + i, rows[i][1] + " " + " ".join(words(8))) for i in range(0, 400, 20)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got if not r.kept} == {(1000 + i, i) for i in range(0, 400, 20)}
