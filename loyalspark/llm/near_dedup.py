@@ -25,9 +25,10 @@ TREES = 10
 NODE_SIZE = 64  # documents up to which a node is compared exhaustively
 SETTLED = 28  # equal tokens with the pivot from which a document branches no further
 _NO_ID = 1 << 62
-# The tokens by which each tree branches, level by level, its own number first.  Once all are used, a
-# node holds equal sketches only, so branching ends.
+# The tokens by which each tree branches, its own number first, and how many are used up after each
+# level.  Once all are, a node holds equal sketches only, so branching ends.
 _PATHS = np.array([[t, *np.random.default_rng(t).permutation(np.delete(np.arange(TOKENS), t))] for t in range(TREES)])
+_USED = [1, 2, 3, 4, 6, 10, 18, TOKENS]
 _TREE = np.uint64(15)  # the bits of a node's key that hold its tree
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -135,8 +136,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
                 node = batch.column("node").to_numpy().view(np.uint64)
                 tree = node & _TREE
                 rows = np.arange(len(tokens))
-                chosen = tokens[rows, _PATHS[tree.astype(np.int64), level]]
-                keys = mix(node ^ mix(chosen.astype(np.uint64) + np.uint64(level << 32)))
+                keys = node
+                for step in range(_USED[level - 1], _USED[level]):
+                    chosen = tokens[rows, _PATHS[tree.astype(np.int64), step]]
+                    keys = mix(keys ^ mix(chosen.astype(np.uint64) + np.uint64(step << 32)))
             keys = keys & ~_TREE | tree
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.ravel().view(np.int64)), batch.column("id").take(pa.array(rows)),
@@ -171,7 +174,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
     found, found_schema = [], "a long, b long, alike int"
     rows = sets
-    for level in range(TOKENS):
+    for level in range(len(_USED)):
         rows = rows.mapInArrow(lambda b, level=level: branch(b, level), "node long, id long, sketch binary")
         nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("node", "id")).alias("pivot"))
         rows = stored(rows.join(nodes.where("size > 1"), "node"), "nodes")
