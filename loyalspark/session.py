@@ -62,15 +62,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None when it lives on another file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique sub-folder path of the shared folder for one run (created by its first writer)."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -99,3 +99,38 @@ def test_landed_topic_keeps_every_message(spark, data_root, tmp_path):
     blocks = topics.land_topic(messages, str(tmp_path / "topic"))
     landed = spark.read.parquet(str(tmp_path / "topic"))
     assert landed.count() == messages.count() and blocks == -(-messages.count() // size)
+
+
+def test_message_numbers_are_unique_and_keep_partition_order(spark):
+    from loyalspark.streaming.topics import message_seq
+    places = [(p, o) for o in (0, 999, 1000, 1001) for p in (0, 1, 5)]
+    df = spark.createDataFrame(places, "partition int, offset long")
+    seq = {(r.partition, r.offset): r.seq for r in df.withColumn(
+        "seq", message_seq(F.col("partition"), F.col("offset"))).collect()}
+    assert len(set(seq.values())) == len(places)
+    assert all(seq[p, 0] < seq[p, 999] < seq[p, 1000] < seq[p, 1001] for p in (0, 1, 5))
+
+
+def test_stream_state_carries_over_batches_and_snapshots(spark, sf0001, tmp_path, monkeypatch):
+    """Small micro-batches leave the offers and deltas of one large one, also when a batch runs twice."""
+    from loyalspark.streaming import campaign
+    monkeypatch.setattr(campaign, "COMPACT_EVERY", 2)
+    messages, balances, deltas = (read_table(spark, sf0001, t) for t in (
+        "purchase_messages", "monthly_balances", "delta_balances"))
+    cuts = [0, *messages.approxQuantile("seq", [0.3, 0.6, 0.8], 0.001), 1 << 60]
+    outcome = []
+    for name, bounds, order in (("one", [0, 1 << 60], [0]), ("many", cuts, [0, 1, 1, 2, 3])):
+        state = str(tmp_path / name)
+        campaign.prepare_state(spark, state)
+        for n in order:
+            part = messages.where((F.col("seq") > bounds[n]) & (F.col("seq") <= bounds[n + 1]))
+            campaign.process_batch(spark, part, n, balances, deltas, state)
+        outcome.append((rows(campaign.read_events(spark, state).toPandas()),
+                        rows(campaign.read_state(spark, deltas, state).toPandas())))
+    assert outcome[0] == outcome[1]
+
+
+def test_refreshes_leave_the_stream_running(spark, sf0001):
+    served = streaming.lambda_cycle_live(spark, sf0001)
+    assert served.count() > 0
+    assert served.groupBy("member", "year", "month").count().where("count > 1").count() == 0
