@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loyalspark import schemas
 from loyalspark.functions.partners import is_partner
 from loyalspark.functions.timestamps import format_local_datetime
-from loyalspark.operators import campaigns as C
 from loyalspark.operators import ledger as L
 from loyalspark.operators import lookups as LK
 from loyalspark.operators import messages as M
@@ -364,10 +363,3 @@ def evaluate_offer_messages(messages: DataFrame, members: DataFrame):
                                                                "published_at")
     refused = checked.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     return accepted, invalid.unionByName(refused)
-
-
-def treatment_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored offers after consuming the offer topic: each key once, stored offers kept."""
-    accepted, _ = evaluate_offer_messages(_t(spark, data_dir, "treatment_messages"),
-                                          _t(spark, data_dir, "members"))
-    return C.assign_treatments(_t(spark, data_dir, "treatments"), accepted, assigned_col="published_at")

@@ -48,10 +48,18 @@ def test_refresh_counts_nothing_twice(spark, sf0001):
     assert deltas.count() > 0
 
 
-def test_treatment_store_job_is_idempotent(spark, sf0001):
-    stored = ledger.treatment_store_job(spark, sf0001)
-    keys = ["member", "partner", "headline"]
-    assert stored.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+def test_offers_sent_twice_are_stored_once(spark, sf0001, tmp_path):
+    from loyalspark.operators.campaigns import assign_treatments
+    from loyalspark.streaming import offers
+    stored = offers.treatment_store_job(spark, sf0001)
+    members, before = read_table(spark, sf0001, "members"), read_table(spark, sf0001, "treatments")
+    accepted, _ = ledger.evaluate_offer_messages(read_table(spark, sf0001, "treatment_messages"), members)
+    expected = rows(assign_treatments(before, accepted, "published_at").toPandas())
+    assert rows(stored.toPandas()) == expected and len(expected) > before.count()
+    source = spark.readStream.schema("seq long, msg_key long, value string, published_at timestamp_ntz").parquet(
+        f"{sf0001}/treatment_messages.parque[t]")
+    again = offers.consume_offers(source, members, stored, str(tmp_path))
+    assert rows(again.toPandas()) == expected
 
 
 def test_enrolment_job_unique_cards(spark, sf0001):
