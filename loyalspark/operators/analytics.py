@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loyalspark.functions.points import month_of, points, year_of
 from loyalspark.operators.balances import monthly_balance
+from loyalspark.operators.running import running_total
 
 
 def partner_monthly_points(purchases: DataFrame) -> DataFrame:
@@ -55,9 +56,13 @@ def monthly_balance_quantiles(purchases: DataFrame, accuracy: int = 10_000) -> D
 
 
 def purchase_replays(messages: DataFrame) -> DataFrame:
-    """Messages whose value repeats an earlier message's value exactly (case, spaces, Unicode)."""
-    same_value = Window.partitionBy("value")
-    ranked = (messages.where(F.col("value").isNotNull())
-              .select("seq", F.min("seq").over(same_value).alias("first_seq"),
-                      F.row_number().over(same_value.orderBy("seq")).cast("bigint").alias("copy")))
-    return ranked.where(F.col("copy") > 1)
+    """Messages whose value repeats an earlier message's value exactly (case, spaces, Unicode).
+
+    Counts of value hashes leave out nearly all messages before any text is shuffled.
+    """
+    hashed = messages.where(F.col("value").isNotNull()).select("seq", "value", F.xxhash64("value").alias("_hash"))
+    often = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = hashed.join(often, "_hash", "left_semi").drop("_hash")
+    first = repeated.groupBy("value").agg(F.min("seq").alias("first_seq"))
+    return (running_total(repeated, ["value"], F.lit(1), "copy").join(first, "value")
+            .where(F.col("copy") > 1).select("seq", "first_seq", "copy"))

@@ -2,36 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalspark.functions.points import points
 from loyalspark.operators import speed_layer as SL
 from loyalspark.operators.balances import keyed_view
 from loyalspark.operators.messages import TREATMENT_HEADLINE
+from loyalspark.operators.running import running_total
 from loyalspark.schemas import K
 
-SEQ_BLOCK = 1_000_000
 WINDOW_DAYS = 30
 
 
-def running_total(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over each key's rows up to the current one in ``seq`` order.
-
-    Keys are cut into blocks of ``seq`` that are summed apart and then shifted by the totals of the
-    blocks before, so no task gets all rows of a busy key.
-    """
-    rows = rows.withColumn("_value", value).withColumn("_block", F.floor(F.col("seq") / SEQ_BLOCK))
-    blocks = [*keys, "_block"]
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = rows.groupBy(*blocks).agg(F.sum("_value").alias("_total")).select(
-        *blocks, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_shift"))
-    upto = Window.partitionBy(*blocks).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (rows.withColumn("_own", F.sum("_value").over(upto)).join(shifts, blocks)
-            .withColumn(name, (F.col("_own") + F.col("_shift")).cast("bigint"))
-            .drop("_value", "_block", "_own", "_shift"))
-
-
 def delta_timeline(folded: DataFrame, deltas: DataFrame) -> DataFrame:
     """Every delta state a month went through: the stored one as step 0, then one for each change.
 

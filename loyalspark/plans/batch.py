@@ -92,15 +92,13 @@ SELECT o.* FROM old o ANTI JOIN new n USING (member, year, month)
 """
 
 BALANCE_PREVIEW_SQL = """
-SELECT DISTINCT ON (member, year, month) member, year, month, amount, maxdate
-FROM monthly_balances ORDER BY member, year, month LIMIT 10
+SELECT member, year, month, amount, maxdate FROM monthly_balances ORDER BY member, year, month LIMIT 10
 """
 
 
 def balance_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the monthly balance view, in key order."""
-    view = balances.keyed_view(_t(spark, data_dir, "monthly_balances"))
-    return balances.balance_preview(view, 10)
+    return balances.balance_preview(_t(spark, data_dir, "monthly_balances"), 10)
 
 
 MEMBER_BALANCE_HISTORY_SQL = """

@@ -5,7 +5,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from loyalspark.operators import audits
+from loyalspark.operators import audits, running
 from loyalspark.operators import messages as M
 from loyalspark.plans import audits as plans
 from loyalspark.plans import speed
@@ -49,7 +49,7 @@ def test_timeline_lists_every_accepted_purchase(spark, data_dir):
 @FOLDERS
 @pytest.mark.parametrize("hot_rows", [2_000_000, 3])
 def test_daily_replay_equals_a_fold_for_each_day(spark, data_dir, hot_rows, monkeypatch):
-    monkeypatch.setattr(audits, "SEQ_BLOCK", 100)
+    monkeypatch.setattr(running, "SEQ_BLOCK", 100)
     purchases = purchases_of(spark, data_dir)
     pdf = purchases.toPandas()
     pdf["day"] = pdf.received_at.dt.date
