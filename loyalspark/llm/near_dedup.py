@@ -4,7 +4,9 @@ Every independent tree sorts documents into nodes by one minwise token; nodes wi
 branch again by another token, small ones are compared exhaustively on sketches.  In a node that
 branches, each document is also compared with the node's pivot, so that large groups of near copies
 hang together without comparing all their pairs; documents very close to the pivot branch no
-further.  Links are confirmed on the full shingle sets.
+further.  Links are confirmed on the full shingle sets.  Once groups are known, the documents of
+large nodes are compared again with those outside their own group, since a text may be close to a
+single member of a large group and far from every pivot.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ TOKENS = 32  # minwise tokens of a sketch
 TREES = 10
 NODE_SIZE = 64  # documents up to which a node is compared exhaustively
 SETTLED = 28  # equal tokens with the pivot from which a document branches no further
+LEAST = TOKENS // 2  # at similarity 0.8, fewer equal tokens come up about 3 times in 100,000
+SIDE = 2048  # documents of a large node that one task compares with as many others
 _NO_ID = 1 << 62
 # The tokens by which each tree branches, its own number first, and how many are used up after each
 # level.  Once all are, a node holds equal sketches only, so branching ends.
@@ -47,7 +51,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     their own, where the first by a hash of the text is kept.  Other columns are not read.
 
     A pair of similarity s shares a tree's first node with probability s, so ten trees miss a pair
-    at 0.8 about once in ten million where nodes are small.
+    at 0.8 about once in ten million where nodes are small.  In large nodes a pair of different
+    groups must share a second token too, which misses it about 4 times in 100,000.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID)))
                         .alias("id"), "text")
@@ -55,8 +60,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                    "id long, n_shingles long, left long, right long, sketch binary"), "shingle-sets")
     distinct = (sets.where("n_shingles > 0").groupBy("n_shingles", "left", "right")
                 .agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")))
-    candidates = stored(_candidates(distinct.select("id", "sketch")), "candidates")
-    ends = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
+    found, crowded = _candidates(distinct.select("id", "sketch"))
+    candidates = stored(found, "candidates")
+    ends = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(crowded.select("id")).distinct()
     involved = stored(texts.join(ends.hint("shuffle_hash"), "id", "left_semi"), "involved-texts")
 
     # One link for each document first; most others then join documents already connected.
@@ -67,6 +73,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .join(same.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
             .where("of_a IS NULL OR of_b IS NULL OR of_a <> of_b").select("a", "b").join(best, ["a", "b"], "left_anti"))
     more = stored(_confirmed(rest, involved, words, percent), "links")
+    if not crowded.isEmpty():
+        apart = stored(_across_groups(crowded, components(links.union(more))).join(candidates, ["a", "b"], "left_anti"), "candidates")
+        more = more.union(stored(_confirmed(apart, involved, words, percent), "links"))
     equal = (sets.where("n_shingles > 0").join(
         sets.where("n_shingles > 0").groupBy("n_shingles", "left", "right").agg(F.min("id").alias("a")),
         ["n_shingles", "left", "right"]).where("a <> id").select("a", F.col("id").alias("b")))
@@ -118,10 +127,8 @@ def _tokens(column: pa.Array) -> np.ndarray:
     return joined(column, "u4").reshape(-1, TOKENS)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` with a similar sketch (``alike``) from all trees."""
-    least = TOKENS // 2  # at similarity 0.8, fewer equal tokens come up about 3 times in 100,000
-
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` with a similar sketch (``alike``) from all trees, and the rows of large first nodes."""
     def branch(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = _tokens(batch.column("sketch"))
@@ -164,13 +171,13 @@ def _candidates(sets: DataFrame) -> DataFrame:
             near = np.flatnonzero(node[step:] == node[:-step])
             if not len(near):
                 break
-            yield _pairs(ids[near], ids[near + step], _alike(tokens[near], tokens[near + step]), least)
+            yield _pairs(ids[near], ids[near + step], _alike(tokens[near], tokens[near + step]))
 
     def with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pivot = batch.column("pivot")
             yield _pairs(batch.column("id").to_numpy(), pivot.field("id").to_numpy(),
-                         _alike(_tokens(batch.column("sketch")), _tokens(pivot.field("sketch"))), least)
+                         _alike(_tokens(batch.column("sketch")), _tokens(pivot.field("sketch"))))
 
     found, found_schema = [], "a long, b long, alike int"
     rows = sets
@@ -182,6 +189,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
                  .repartition(partitions(sets.sparkSession), "node").sortWithinPartitions("node"))
         found.append(small.mapInArrow(compare, found_schema))
         rows = rows.where(F.col("size") > NODE_SIZE)
+        if not level:
+            crowded = rows.select("node", "id", "sketch")
         pivots = rows.where("id = pivot").dropDuplicates(["node"]).select("node", F.struct("id", "sketch").alias("pivot"))
         with_pivots = rows.drop("pivot").join(pivots, "node")
         found.append(with_pivots.mapInArrow(with_pivot, found_schema))
@@ -191,11 +200,47 @@ def _candidates(sets: DataFrame) -> DataFrame:
     merged = found[0]
     for part in found[1:]:
         merged = merged.union(part)
-    return merged.groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return merged.groupBy("a", "b").agg(F.max("alike").alias("alike")), crowded
+
 
+def _across_groups(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of large nodes that have a similar sketch but belong to different groups.
 
-def _pairs(a: np.ndarray, b: np.ndarray, alike: np.ndarray, least: int) -> pa.RecordBatch:
-    some = np.flatnonzero((alike >= least) & (a != b))
+    A node's documents are dealt to sides; every two sides meet in a task of their own.
+    """
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, tokens = batch.column("node").to_numpy().view(np.uint64), _tokens(batch.column("sketch"))
+            second = tokens[np.arange(len(tokens)), _PATHS[(node & _TREE).astype(np.int64), 1]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix(node ^ mix(second.astype(np.uint64))).view(np.int64)), *(batch.column(c) for c in ("id", "sketch", "group"))],
+                ["node", "id", "sketch", "group"])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, group, side = (rows[c].to_numpy() for c in ("id", "group", "side"))
+        tokens = _tokens(rows["sketch"].combine_chunks())
+        names, sizes = np.unique(group, return_counts=True)
+        main, first = group == names[sizes.argmax()], side == rows["left"][0].as_py()
+        alone = rows["left"][0].as_py() == rows["right"][0].as_py()
+        found = [_pairs(ids[:0], ids[:0], np.zeros(0, np.int32))]
+        for i in np.flatnonzero(~main):  # two members of the largest group need no comparison
+            others = np.flatnonzero((group != group[i]) & (main | (ids > ids[i])) & (alone | (first != first[i])))
+            found.append(_pairs(np.full(len(others), ids[i]), ids[others], _alike(tokens[others], tokens[i])))
+        return pa.Table.from_batches(found).select(["a", "b"])
+
+    rows = crowded.join(groups.select("id", F.col("component").alias("group")), "id", "left").select(
+        "node", "id", "sketch", F.coalesce("group", "id").alias("group")).mapInArrow(
+            narrowed, "node long, id long, sketch binary, group long")
+    nodes = rows.groupBy("node").agg(F.ceil(F.count("*") / SIDE).cast("int").alias("sides"), F.min("group").alias("least"),
+                                     F.max("group").alias("most")).where("least <> most").select("node", "sides")
+    dealt = rows.join(nodes, "node").withColumn("side", F.pmod(F.xxhash64("id"), "sides").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).select(
+        "node", "id", "sketch", "group", "side", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"))
+    return met.groupBy("node", "left", "right").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> pa.RecordBatch:
+    some = np.flatnonzero((alike >= LEAST) & (a != b))
     a, b = a[some], b[some]
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike[some])],
                                       ["a", "b", "alike"])

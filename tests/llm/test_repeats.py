@@ -112,3 +112,14 @@ def test_pairs_inside_a_mass_of_less_similar_texts_are_linked(spark):
     rows += [(1000 + i, rows[i][1] + " " + " ".join(words(8))) for i in range(0, 400, 20)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in got if not r.kept} == {(1000 + i, i) for i in range(0, 400, 20)}
+
+
+def test_texts_close_to_one_member_of_a_large_group_join_it(spark):
+    """600 texts share 94 percent of their words; each of 60 more is close enough to one of them only (made-up words)."""
+    rng = random.Random(6)
+    shared = [f"s{k}" for k in range(485)]
+    group = [shared + [f"m{i}-{k}" for k in range(15)] for i in range(600)]
+    near = [rng.sample(shared, 395) + group[10 * i][485:] for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(group + near)], "doc_id long, text string")
+    got = near_duplicates(docs.repartition(3), words=1).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 0) for i in range(660)}
