@@ -1,9 +1,10 @@
 """Interleaving sources to target weights by Pfair scheduling.
 
-Time runs in slots of one block each.  Block k of a source with weight w may not start before slot
-floor(k / w) and must have run by slot ceil((k + 1) / w); taking the released block with the earliest
-deadline keeps every source within one block of its share at any time.  Weights are whole units of a
-period, after which the schedule repeats, so it is computed once however many blocks there are.
+Time runs in slots of one block each.  An ideal reader would take from all sources at once, each at
+its weight among those that are not read up.  A block may not start before the slot in which the
+ideal reader comes to it and must have run by the slot in which that reader is through with it;
+taking the released block with the earliest deadline keeps every source within one block of its
+share at any time.
 """
 
 from __future__ import annotations
@@ -18,54 +19,34 @@ from pyspark.sql import functions as F
 
 from loyalspark.llm.numbering import numbered
 
-PERIOD = 1000
+MARGIN = 1e-6  # of a block, by which rounding may not release one early
 
 
-def units(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Weights as whole units that add up to the period (or one unit each, where there are more sources)."""
-    period, total = max(period, len(weights)), sum(weights.values())
-    exact = {k: 1 + (period - len(weights)) * w / total for k, w in weights.items()}
-    whole = {k: int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (whole[k] - exact[k], str(k)))[:period - sum(whole.values())]:
-        whole[k] += 1
-    return whole
+def block_slots(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> dict[str | None, np.ndarray]:
+    """The slots of every source's blocks, in order."""
+    names = [k for k, n in blocks.items() if n]
+    slots = {k: np.zeros(n, np.int64) for k, n in blocks.items()}
+    number, weight = [blocks[k] for k in names], [float(weights[k]) for k in names]
 
+    # The ideal reader's progress after every slot, in blocks read of a source of weight 1.
+    ends = np.array(number) / np.array(weight)
+    order = np.argsort(ends, kind="stable")
+    active = np.cumsum(np.array(weight)[order][::-1])[::-1]
+    times = np.cumsum(np.diff(ends[order], prepend=0) * active)
+    progress = np.interp(np.arange(1, sum(number) + 1), np.append(0, times), np.append(0, ends[order]))
 
-def schedule(shares: Mapping[str | None, int]) -> list[str | None]:
-    """The source of every slot of one period, by earliest deadline among released blocks."""
-    period = sum(shares.values())
-    releases = sorted((k * period // n, -(-(k + 1) * period // n), i)
-                      for i, n in enumerate(shares.values()) for k in range(n))
-    names, ready, order, at = list(shares), [], [], 0
-    for slot in range(period):
-        while at < len(releases) and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        order.append(names[heapq.heappop(ready)[1]])
-    return order
-
-
-def phases(blocks: Mapping[str | None, int], weights: Mapping[str | None, float],
-           period: int = PERIOD) -> dict[str | None, list[tuple]]:
-    """Where the blocks of each source go: (first block, first slot, period, slots within a period, blocks skipped).
-
-    When a source runs out, the others are scheduled anew with their weights among themselves.
-    """
-    left, used, start = {k: n for k, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0
-    plan: dict[str | None, list[tuple]] = {k: [] for k in blocks}
-    while left:
-        order = schedule(units({k: weights[k] for k in left}, period))
-        at = {k: np.array([i for i, name in enumerate(order) if name == k]) for k in left}
-        length = min((n - 1) // len(at[k]) * len(order) + int(at[k][(n - 1) % len(at[k])]) + 1 for k, n in left.items())
-        for k in list(left):
-            plan[k].append((used[k], start, len(order), at[k]))
-            done = length // len(order) * len(at[k]) + int(np.searchsorted(at[k], length % len(order)))
-            used[k] += done
-            left[k] -= done
-            if not left[k]:
-                del left[k]
-        start += length
-    return plan
+    waiting, ready, done = [(MARGIN / w, i) for i, w in enumerate(weight)], [], [0] * len(names)
+    heapq.heapify(waiting)
+    for slot, reached in enumerate(progress.tolist()):
+        while waiting and (waiting[0][0] < reached or not ready):
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, ((done[i] + 1) / weight[i], i))
+        i = heapq.heappop(ready)[1]
+        slots[names[i]][done[i]] = slot
+        done[i] += 1
+        if done[i] < number[i]:
+            heapq.heappush(waiting, ((done[i] + MARGIN) / weight[i], i))
+    return slots
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block: int = 16) -> DataFrame:
@@ -78,7 +59,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     run out, the others go on with their weights among themselves.
 
     Null sources form one source.  Sources that ``weights`` lacks get the smallest weight in it.
-    One count for each source is held by the driver.  An empty table gives an empty mix.  Texts are
+    The driver plans the slots of all blocks and holds 8 bytes for each.  An empty table gives an empty mix.  Texts are
     not read; rows that repeat an id are placed one by one.
     """
     if weights is not None and min(weights.values(), default=1) <= 0:
@@ -87,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     sizes = {r.source: r["count"] for r in rows.groupBy("source").count().collect()}
     least = min(weights.values(), default=1) if weights else None
     target = {k: weights.get(k, least) if weights else n ** 0.5 for k, n in sizes.items()}
-    plan = phases({k: -(-n // block) for k, n in sizes.items()}, target)
+    slots = block_slots({k: -(-n // block) for k, n in sizes.items()}, target)
 
     def place(batches):
         for batch in batches:
@@ -99,13 +80,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
                 own = np.flatnonzero(codes == code)
                 if not len(own):
                     continue
-                wanted = number[own] // block
-                firsts = np.array([x[0] for x in plan[name]])
-                of = np.searchsorted(firsts, wanted, side="right") - 1
-                for i in np.unique(of):
-                    first, start, period, at = plan[name][i]
-                    k = wanted[of == i] - first
-                    slot[own[of == i]] = start + k // len(at) * period + at[k % len(at)]
+                slot[own] = slots[name][number[own] // block]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"), pa.array(slot),
                                               pa.array((number % block).astype(np.int32))],
                                              ["doc_id", "source", "slot", "place"])

@@ -6,12 +6,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loyalspark.llm import queries
 from loyalspark.llm.license_scan import fit_license_model, license_notices
-from loyalspark.llm.mixing import mix_sources
+from loyalspark.llm.mixing import block_slots, mix_sources
 from loyalspark.llm.packing import byte_tokenizer, pack_documents, plan_sequences
 from loyalspark.llm.toxicity import fit_toxicity
 from loyalspark.llm.vector_search import nearest
@@ -68,6 +69,24 @@ def test_sources_keep_to_their_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("weights", [[10] + [1] * 19, [500] + [1] * 500, [3000] + [1] * 1500, [0.1234567, 1, 2 ** 0.5]])
+def test_uneven_weights_hold_over_long_runs(weights):
+    share = np.array(weights) / sum(weights)
+    slots = block_slots({str(i): int(w * 60_000) + 1 for i, w in enumerate(share)}, {str(i): w for i, w in enumerate(weights)})
+    assert np.array_equal(np.sort(np.concatenate(list(slots.values()))), np.arange(sum(map(len, slots.values()))))
+    for own, w in zip(slots.values(), share, strict=True):
+        own, k = own[own < 59_000], np.arange((own < 59_000).sum())
+        assert (k + 1 - (own + 1) * w < 1).all() and (own * w - k < 1).all()
+
+
+def test_short_sources_leave_the_others_at_their_weights():
+    blocks, weights = {"a": 3000, "b": 7000} | {str(i): 1 for i in range(500)}, {"a": 0.3, "b": 0.7} | {str(i): 0.001 for i in range(500)}
+    slots = block_slots(blocks, weights)
+    for end in range(0, 10_000, 50):
+        a, b = ((slots[k] < end).sum() for k in "ab")
+        assert abs(a * 0.7 - b * 0.3) < 1
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((900, 32)) * rng.uniform(0.5, 2, (900, 1))
