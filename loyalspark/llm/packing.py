@@ -31,9 +31,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=4)  # a Python worker serves many tasks
 def byte_tokenizer(path: str) -> tiktoken.Encoding:
-    """The fastest encoder for a byte-level BPE file (JSON with ``vocab`` and ``merges``)."""
+    """The fastest encoder for a byte-level BPE file (JSON with ``vocab``, ``merges`` and added tokens)."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        settings = json.load(file)
+    model, added = settings["model"], settings.get("added_tokens") or []
+    if any(t.get(flag) for t in added for flag in ("lstrip", "rstrip", "single_word")):
+        raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
     vocab, merges = model["vocab"], [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
     merged = [vocab[m.replace(" ", "")] for m in merges]
     if merged != sorted(merged):
@@ -44,11 +47,11 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(hidden)}
     single, known = set(byte_of), set(merged)
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocab.items() if token in single or i in known}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False) -> DataFrame:
-    """Tokenise whole texts, end each with ``end``, and cut only those longer than ``length``.
+    """Tokenise whole texts, added tokens written in them included, end each with ``end``, and cut only those longer than ``length``.
 
     The first piece takes what is over, all others are full.  Returns ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian 32-bit).
@@ -59,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int =
             for lo in range(0, whole.num_rows, 500):
                 batch, out = whole.slice(lo, 500), []
                 for row, text in enumerate(batch.column("text").fill_null("").to_pylist()):
-                    ids = encoder.encode_to_numpy(text, disallowed_special=()).tobytes() + last
+                    ids = encoder.encode_to_numpy(text, allowed_special="all").tobytes() + last
                     n, start = len(ids) // 4, 0
                     for piece in range(-(-n // length)):
                         stop = n - (-(-n // length) - 1 - piece) * length

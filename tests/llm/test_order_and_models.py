@@ -23,12 +23,13 @@ def test_encoder_gives_the_tokenizers_ids():
     fast, plain = byte_tokenizer(path), Tokenizer.from_file(path)
     for _ in range(3000):
         text = "".join(rng.choice("ab 1é\n\t\r\x0b\x1c\x85\xa0 ​'sdll.,!😀中٣ß_-\x00") for _ in range(rng.randint(1, 12)))
-        assert fast.encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids
+        for text in (text, f"{text}<|endoftext|>{text}", f"<|endoftext|><|endoftext|> {text} <|endoftext"):
+            assert fast.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_is_an_exact_round_trip(spark):
     path, rng = queries.tokenizer_path(), random.Random(1)
-    rows = [(0, None), (1, ""), (2, "x" * 9000)] + [(i, "some words " * rng.randint(1, 900)) for i in range(3, 80)]
+    rows = [(0, None), (1, ""), (2, "x" * 9000), (80, "one <|endoftext|> two")] + [(i, "some words " * rng.randint(1, 900)) for i in range(3, 80)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, length int").repartition(3)
     plain, pieces, sequences = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
     for r in pack_documents(docs, path, keep_ids=True).collect():
