@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from loyalspark.llm import queries
 from loyalspark.llm.components import stored
+from loyalspark.llm.exact_dedup import normalised
 from loyalspark.llm.mixing import mix_sources
-from loyalspark.llm.near_dedup import near_duplicates
+from loyalspark.llm.near_dedup import document_key, near_groups
 from loyalspark.llm.packing import pack_documents
 from loyalspark.llm.toxicity import fit_toxicity
 
@@ -25,12 +26,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document for every group of equal texts."""
-    return _kept(docs, queries.duplicates_by_age(docs))
+    dropped = queries.duplicates_by_age(docs).where("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256")).distinct()
+    keyed = docs.withColumn("_digest", F.sha2(normalised(F.col("text")), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
+    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document for every group that shares at least 80 percent of its 5-word shingles."""
-    return _kept(docs, near_duplicates(docs, words=5, percent=80))
+    """One document for every group that shares at least 80 percent of its 5-word shingles.
+
+    Rows that share an id, or have none, are told apart by their text.
+    """
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 AND _id IS NOT NULL").select("_id")
+    own = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").select(
+        F.when(F.col("_id").isNull(), F.col("doc_id")).alias("doc_id"), "text", F.struct(*map(docs.__getitem__, docs.columns)).alias("_row"))
+    dropped = near_groups(own, words=5, percent=80).where("id <> component").select("id").distinct()
+    return (own.withColumn("_key", document_key()).join(dropped, F.col("_key") == F.col("id"), "left_anti")
+            .dropDuplicates(["_key"]).select("_row.*"))
 
 
 def order_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,9 +68,3 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), name)
     return STAGES[-1][1](spark, docs, data_dir)
-
-
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the documents that ``verdicts`` drops; of rows with the same id and text one stays."""
-    dropped = verdicts.where("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti").dropDuplicates(["doc_id", "text"])

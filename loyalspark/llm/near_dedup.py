@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalspark.llm.blocks import Block, binary_column, blocks, joined, mix, span_hashes
@@ -37,6 +37,11 @@ _TREE = np.uint64(15)  # the bits of a node's key that hold its tree
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def document_key() -> Column:
+    """The id of a document, or a larger number made of its text where it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID)))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -54,8 +59,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     at 0.8 about once in ten million where nodes are small.  In large nodes a pair of different
     groups must share a second token too, which misses it about 4 times in 100,000.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID)))
-                        .alias("id"), "text")
+    known = lambda c: F.when(F.col(c) < _NO_ID, F.col(c))
+    return near_groups(docs, words, percent).select(
+        known("id").alias("doc_id"), "n_shingles", known("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicates`` by ``document_key``: ``id``, ``n_shingles`` and ``component``, the smallest key of the group."""
+    texts = docs.select(document_key().alias("id"), "text")
     sets = stored(texts.mapInArrow(lambda b: _sketches(b, words),
                                    "id long, n_shingles long, left long, right long, sketch binary"), "shingle-sets")
     distinct = (sets.where("n_shingles > 0").groupBy("n_shingles", "left", "right")
@@ -80,11 +92,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sets.where("n_shingles > 0").groupBy("n_shingles", "left", "right").agg(F.min("id").alias("a")),
         ["n_shingles", "left", "right"]).where("a <> id").select("a", F.col("id").alias("b")))
     groups = components(links.union(more).union(equal))
-    component = F.coalesce("component", "id")
-    known = lambda c: F.when(c < _NO_ID, c)
-    return sets.join(groups, "id", "left").select(
-        known(F.col("id")).alias("doc_id"), "n_shingles", known(component).alias("component_id"),
-        (F.col("id") == component).alias("kept"))
+    return sets.join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
 def shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
