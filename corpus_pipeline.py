@@ -1,7 +1,8 @@
 """From raw documents to training sequences.
 
 Every stage takes ``(spark, docs, data_dir)``; its result is written and read again as the next
-stage's documents.  All but the last keep the columns of ``documents``.
+stage's documents.  All but the last keep the columns of ``documents``; source mixing
+adds the ``position`` by which packing orders its sequences.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from loyalspark.llm.packing import pack_documents
 from loyalspark.llm.toxicity import fit_toxicity
 
 
+BLOCK = 16  # documents of one source that follow each other in the mix
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text alone does not look toxic."""
     model = fit_toxicity(docs, queries.table(spark, data_dir, "labels"))
@@ -47,15 +51,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def order_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, written in an order that keeps every source to its target weight."""
-    mix = mix_sources(docs).select(F.col("doc_id").alias("_id"), "slot", "place").dropDuplicates(["_id"])
-    return (docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("slot", "place")
-            .select(*docs.columns))
+    """All documents with their ``position`` in an order that keeps every source to its target weight."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    mix = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source"), block=BLOCK).select(
+        F.col("doc_id").alias("_key"), (F.col("slot") * BLOCK + F.col("place")).alias("position")).dropDuplicates(["_key"])
+    return keyed.join(mix, "_key").orderBy("position").select(*docs.columns, "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sequences of at most 1024 tokens made of whole documents."""
-    return pack_documents(docs, queries.tokenizer_path())
+    """Sequences of at most 1024 tokens made of whole documents, in the order of the mix."""
+    return pack_documents(docs, queries.tokenizer_path(), order="position")
 
 
 STAGES = [("toxicity", drop_toxic), ("exact_dedup", drop_copies), ("near_dedup", drop_near_copies),

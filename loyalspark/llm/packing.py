@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalspark.llm.components import stored
@@ -50,11 +50,13 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False,
+                 order: str | None = None) -> DataFrame:
     """Tokenise whole texts, added tokens written in them included, end each with ``end``, and cut only those longer than ``length``.
 
     The first piece takes what is over, all others are full.  Returns ``doc_id``, ``piece``,
-    ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian 32-bit).
+    ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian 32-bit) and the
+    column ``order`` as ``position``.
     """
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, last = byte_tokenizer(tokenizer), np.array([end], np.uint32).tobytes()
@@ -72,12 +74,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int =
                 row, *columns, ids = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row)), pa.array(columns[0], pa.int32()),
-                     *(pa.array(c, pa.int64()) for c in columns[1:]), *([pa.array(ids, pa.binary())] if keep_ids else [])],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
+                     *(pa.array(c, pa.int64()) for c in columns[1:]), *([pa.array(ids, pa.binary())] if keep_ids else []),
+                     *([batch.column("position").take(pa.array(row))] if order else [])],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids + ["position"] * bool(order))
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(
-        tokenise, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
+    position = [F.col(order).cast("long").alias("position")] if order else []
+    return docs.select("doc_id", "text", *position).mapInArrow(
+        tokenise, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+        + ", position long" * bool(order))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
@@ -192,7 +197,8 @@ def _fullest(sizes: list[int], left: list[int], first: int, capacity: int) -> di
     return chosen
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False,
+                   order: str | None = None, stretch: int = 4096) -> DataFrame:
     """Pack whole documents into as few sequences of ``length`` tokens as the plan finds.
 
     Returns the columns of ``token_pieces`` and each piece's ``sequence_id`` and ``offset``; the
@@ -201,7 +207,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int
 
     Null and empty texts hold the end token only.  Rows that repeat an id are packed one by one.  An
     empty table gives no pieces.  Columns other than ``doc_id`` and ``text`` are not read.
+
+    ``order`` names a column of whole numbers by which documents are to be read.  Every ``stretch``
+    numbers are then packed apart, and ``sequence_id`` follows them, so a document moves by less than
+    a stretch; the last sequences of each stretch may stay partly empty.
     """
+    if order:
+        return _packed_in_order(stored(token_pieces(docs, tokenizer, length, end, keep_ids, order), "pieces"), length, stretch)
     pieces = stored(token_pieces(docs, tokenizer, length, end, keep_ids), "pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = np.array(sorted(plan_sequences(counts, length)), np.int64).reshape(-1, 4)
@@ -221,3 +233,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int
     rows = numbered(pieces, "length", ["doc_id", "piece", "start", "ids_crc32"])
     return rows.select(*pieces.columns, F.col("number").cast("long").alias("number")).mapInArrow(
         place, f"{types}, sequence_id long, offset long")
+
+
+def _packed_in_order(pieces: DataFrame, length: int, stretch: int) -> DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "ascending"), ("position", "ascending"), ("doc_id", "ascending"),
+                             ("ids_crc32", "ascending"), ("piece", "ascending")])
+        size, position = rows["length"].to_numpy(), rows["position"].to_numpy()
+        lengths, first, counts = np.unique(size, return_index=True, return_counts=True)
+        plan = np.array(sorted(plan_sequences(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), length)), np.int64)
+        begins = first[np.searchsorted(lengths, plan[:, 0])] + plan[:, 1]
+        row = np.arange(len(size))
+        entry = np.searchsorted(begins, row, side="right") - 1
+        sequence = plan[entry, 2] + row - begins[entry]
+        middle = np.bincount(sequence, (position - position.min()) * size) / np.bincount(sequence, size)
+        rank = np.argsort(np.argsort(middle, kind="stable"))
+        return (rows.drop_columns(["position"]).append_column("own", pa.array(rank[sequence]))
+                .append_column("offset", pa.array(plan[entry, 3])))
+
+    types = ", ".join(f"{n} {t}" for n, t in pieces.dtypes if n not in ("position", "stretch"))
+    cut = pieces.withColumn("stretch", F.floor(F.col("position") / stretch))
+    packed = stored(cut.groupBy("stretch").applyInArrow(
+        lambda rows: pack(rows.drop_columns(["stretch"])).append_column("stretch", rows["stretch"]),
+        f"{types}, own long, offset long, stretch long"), "packed")
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = packed.groupBy("stretch").agg((F.max("own") + 1).alias("size")).select(
+        "stretch", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"))
+    columns = [n for n in pieces.columns if n != "position"]
+    return packed.join(shifts, "stretch").select(*columns, (F.col("own") + F.col("shift")).alias("sequence_id"), "offset")

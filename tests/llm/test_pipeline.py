@@ -1,8 +1,12 @@
 """Stages of the corpus pipeline on small rows made up for these tests."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
 import corpus_pipeline
+from loyalspark.llm import queries
+from loyalspark.llm.packing import pack_documents
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
@@ -13,3 +17,18 @@ def test_only_the_copies_among_rows_without_an_own_id_are_dropped(spark, stage):
     kept = sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, "").collect())
     assert len(kept) == 5 and {t for _, t in kept} == {t for _, t in rows}
     assert {(0, "alone"), (0, "alone too"), (5, "another text of this id"), (6, "own")} < set(kept)
+
+
+def test_sequences_keep_the_sources_at_their_weights(spark):
+    """900 short and 8,100 longer texts weigh 1 to 3, so the short ones are read up after 3,600 documents."""
+    rows = [(i, "short", "a few words") if i % 10 == 0 else (i, "long", "some words " * (5 + i % 90)) for i in range(9000)]
+    mixed = corpus_pipeline.order_by_weight(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
+    parts, seen = defaultdict(list), Counter()
+    for r in pack_documents(mixed, queries.tokenizer_path(), order="position", stretch=600).collect():
+        parts[r.sequence_id].append(r)
+    assert sorted(parts) == list(range(len(parts))) and sum(map(len, parts.values())) == 9000
+    for _, pieces in sorted(parts.items()):
+        assert sum(r.length for r in pieces) <= 1024
+        seen.update("short" if r.doc_id % 10 == 0 else "long" for r in pieces)
+        read = seen.total()
+        assert abs(seen["short"] - min(read / 4, 900)) < 150
