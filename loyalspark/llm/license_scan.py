@@ -3,7 +3,8 @@
 Paragraphs (lines) become sparse hashed counts of word n-grams.  A multinomial logistic regression,
 fitted on varied templates and on ordinary paragraphs, names the licence family or "unknown"; its
 confidence is calibrated on held-back paragraphs.  A family counts only if the paragraph also shares
-enough n-grams with a template of that family.
+enough n-grams with a template of that family.  Inside longer lines, where other words would drown a
+notice, stretches as long as a template are judged like paragraphs of their own.
 """
 
 from __future__ import annotations
@@ -113,6 +114,48 @@ class LicenseModel:
         own = np.unique(grams)
         return max(len(np.intersect1d(own, t, assume_unique=True)) / max(min(len(t), len(own)), 1) for t in self.templates[family])
 
+    def covered(self, family: str, grams: np.ndarray) -> float:
+        """The largest share of a template's n-grams that the stretch holds."""
+        own = np.unique(grams)
+        return max(len(np.intersect1d(own, t, assume_unique=True)) / len(t) for t in self.templates[family])
+
+    def inside(self, block: Block, starts: np.ndarray, skipped: set[int], probability: float, likeness: float) -> list[tuple]:
+        """Notices within lines: line, family, probability, likeness, first and last byte."""
+        begin, end, _ = block.words()
+        hashes, line = block.byte_hashes(begin, end, lower=True), np.searchsorted(starts, begin, side="right") - 1
+        sizes = sorted({len(t.split()) for family in TEMPLATES.values() for t in family})
+        table = np.zeros(1 << 16, np.uint32)  # which template sizes hold an n-gram of this bucket
+        for family, texts in TEMPLATES.items():
+            for text, grams in zip(texts, self.templates[family], strict=True):
+                table[grams & np.uint64(0xFFFF)] |= np.uint32(1 << sizes.index(len(text.split())))
+        at = [np.arange(max(len(begin) - n, 0)) for n in range(3)]
+        grams = [span_hashes(hashes, x, x + n + 1) for n, x in enumerate(at)]
+        held = [table[g & np.uint64(0xFFFF)] for g in grams]
+        found = []
+        for bit, size in enumerate(sizes):
+            first = np.arange(max(len(begin) - size + 1, 0))
+            first = first[line[first] == line[first + size - 1]]
+            number, known = 0, np.zeros(len(first), np.int64)
+            for n in range(min(size, 3)):
+                sums = np.concatenate(([0], np.cumsum(held[n] >> np.uint32(bit) & np.uint32(1), dtype=np.int64)))
+                known += sums[first + size - n] - sums[first]
+                number += size - n
+            for i in first[known >= likeness * number]:
+                if line[i] in skipped:
+                    continue
+                own = np.concatenate([grams[n][i:i + size - n] for n in range(min(size, 3))])
+                chance = self.probabilities(own, np.array([0, len(own)]))[0]
+                best = int(chance[1:].argmax()) + 1
+                if chance[best] >= probability and (alike := self.covered(self.families[best], own)) >= likeness:
+                    found.append((alike, -size, float(chance[best]), int(i), self.families[best]))
+        taken, chosen = np.zeros(len(begin), bool), []
+        for alike, shorter, chance, i, family in sorted(found, reverse=True):
+            size = -shorter
+            if not taken[i:i + size].any():
+                taken[i:i + size] = True
+                chosen.append((int(line[i]), family, chance, alike, int(begin[i]), int(end[i + size - 1])))
+        return sorted(chosen, key=lambda x: x[4])
+
 
 def fit_license_model(docs: DataFrame, seed: int = 0) -> LicenseModel:
     """Fit on varied templates and at most ``ORDINARY_PARAGRAPHS`` paragraphs of ``docs``."""
@@ -150,7 +193,8 @@ def fit_license_model(docs: DataFrame, seed: int = 0) -> LicenseModel:
 def license_notices(docs: DataFrame, model: LicenseModel, probability: float = 0.5, likeness: float = 0.5) -> DataFrame:
     """Every licence notice: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``likeness`` and ``text``.
 
-    A paragraph is a line.  Null, empty and blank texts have none.  Rows that repeat an id are read
+    A paragraph is a line; of a notice within a longer line ``text`` holds the notice only, and a line
+    may hold several.  Null, empty and blank texts have none.  Rows that repeat an id are read
     one by one; an empty table gives no notices.  Other columns are not read.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,12 +204,16 @@ def license_notices(docs: DataFrame, model: LicenseModel, probability: float = 0
                 grams, bounds = ngrams(block, starts)
                 chance = model.probabilities(grams, bounds)
                 best = chance[:, 1:].argmax(axis=1) + 1 if len(chance) else np.zeros(0, int)
-                found = []
+                found, whole = [], set()
                 for i in np.flatnonzero((chance[np.arange(len(best)), best] >= probability) & (np.diff(bounds) > 0)):
                     alike = model.likeness(model.families[best[i]], grams[bounds[i]:bounds[i + 1]])
                     if alike >= likeness:
+                        whole.add(int(i))
                         found.append((block.first + row[i], i - np.searchsorted(row, row[i]), model.families[best[i]],
                                       float(chance[i, best[i]]), alike, block.data[starts[i]:ends[i]].tobytes().decode().strip()))
+                for i, family, sure, alike, first, last in model.inside(block, starts, whole, probability, likeness):
+                    found.append((block.first + row[i], i - np.searchsorted(row, row[i]), family, sure, alike,
+                                  block.data[first:last].tobytes().decode()))
                 if found:
                     rows, *columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(

@@ -126,3 +126,13 @@ def test_license_notices(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.paragraph, r.family) for r in license_notices(docs, fit_license_model(docs)).collect()}
     assert got == {(1, 1, "mit"), (2, 0, "cc-by-nc"), (None, 0, "apache")}
+
+
+def test_license_notices_within_long_lines(spark):
+    notices = {"mit": "Released under the MIT License.", "apache": "SPDX-License-Identifier: Apache-2.0", "reserved": "All rights reserved.",
+               "gpl": "This work is licensed under the GNU General Public License, version 3."}
+    plain = "the river of the old town runs under a bridge and all people in this street may use it " * 20
+    docs = spark.createDataFrame([(i, f"{plain}{text} {plain * (i % 2)}") for i, text in enumerate(notices.values())] + [(9, plain)],
+                                 "doc_id long, text string")
+    got = {(r.doc_id, r.paragraph, r.family, r.text) for r in license_notices(docs, fit_license_model(docs)).collect()}
+    assert got == {(i, 0, family, text) for i, (family, text) in enumerate(notices.items())}
