@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalspark.llm import places
 from loyalspark.llm.exact_dedup import exact_duplicates
+from loyalspark.llm.fill_in_middle import fill_in_middle, restored_text
 from loyalspark.llm.license_scan import fit_license_model, license_notices
+from loyalspark.llm.manifest import prove_documents, write_manifest
 from loyalspark.llm.mixing import mix_sources
 from loyalspark.llm.near_dedup import near_duplicates
 from loyalspark.llm.packing import pack_documents
+from loyalspark.llm.simhash import simhash_groups
 from loyalspark.llm.substring_dedup import remove_repeated_passages
 from loyalspark.llm.suffix_dedup import remove_repeated_bytes
 from loyalspark.llm.toxicity import fit_toxicity
@@ -123,3 +127,25 @@ def license_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All licence notices in documents, with their family."""
     documents = table(spark, data_dir, "documents")
     return license_notices(documents, fit_license_model(documents))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a training text, half of them cut so that their middle comes last, and the text rebuilt from it."""
+    cut = fill_in_middle(table(spark, data_dir, "documents"), seed=42, percent=50, suffix_first=80)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return simhash_groups(table(spark, data_dir, "documents"), words=4).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against the manifest of its table, with a fifth of the texts altered on their way."""
+    folder = new_work_dir(spark, "manifest")
+    altered = F.when(F.expr("crc32(CAST(doc_id AS STRING)) % 5 = 0"), F.translate("text", ascii_uppercase, ascii_lowercase))
+    write_manifest(table(spark, data_dir, "documents"), folder, received=altered.otherwise(F.col("text")))
+    return prove_documents(spark, folder).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
