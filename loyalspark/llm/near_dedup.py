@@ -1,38 +1,40 @@
 """Near duplicates by a chosen-path set similarity join.
 
 Every independent tree sorts documents into nodes by one minwise token; nodes with many documents
-branch again by another token, small ones are compared exhaustively on sketches.  In a node that
-branches, each document is also compared with the node's pivot, so that large groups of near copies
-hang together without comparing all their pairs; documents very close to the pivot branch no
-further.  Links are confirmed on the full shingle sets.  Once groups are known, the documents of
-large nodes are compared again with those outside their own group, since a text may be close to a
-single member of a large group and far from every pivot.
+branch on by two further tokens each, small ones are compared exhaustively.  Sketches tell which
+documents of a node look alike, and their full shingle sets are then compared in the node's task,
+which returns at most one link for each document, however many pairs are similar.
+
+The first trees join most groups.  In the others only documents of different groups are compared,
+and nodes that stay large, as those of a large group of near copies do, are dealt to several tasks
+so that every document outside the node's largest group meets all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalspark.llm.blocks import Block, binary_column, blocks, joined, mix, span_hashes
+from loyalspark.llm.blocks import Block, binary_column, blocks, joined, mix, ranges, span_hashes
 from loyalspark.llm.components import components, stored
+from loyalspark.llm.groups import cell_bounds, grouped, whole_cells
 from loyalspark.llm.places import partitions
 
 TOKENS = 32  # minwise tokens of a sketch
 TREES = 10
-NODE_SIZE = 64  # documents up to which a node is compared exhaustively
-SETTLED = 28  # equal tokens with the pivot from which a document branches no further
+FIRST_TREES = 2
+LEVELS = 3  # how often a node may branch
+NODE_SIZE = 8192  # documents that one task compares with each other
+LONG = 1024  # shingles from which a document counts as several
 LEAST = TOKENS // 2  # at similarity 0.8, fewer equal tokens come up about 3 times in 100,000
-SIDE = 2048  # documents of a large node that one task compares with as many others
 _NO_ID = 1 << 62
-# The tokens by which each tree branches, its own number first, and how many are used up after each
-# level.  Once all are, a node holds equal sketches only, so branching ends.
+# The tokens by which each tree branches, its own number first.
 _PATHS = np.array([[t, *np.random.default_rng(t).permutation(np.delete(np.arange(TOKENS), t))] for t in range(TREES)])
-_USED = [1, 2, 3, 4, 6, 10, 18, TOKENS]
 _TREE = np.uint64(15)  # the bits of a node's key that hold its tree
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -42,7 +44,7 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID)))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_size: int = NODE_SIZE) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
     Words are runs of bytes other than white space, with A-Z lower-cased; a set holds the distinct
@@ -56,43 +58,38 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     their own, where the first by a hash of the text is kept.  Other columns are not read.
 
     A pair of similarity s shares a tree's first node with probability s, so ten trees miss a pair
-    at 0.8 about once in ten million where nodes are small.  In large nodes a pair of different
-    groups must share a second token too, which misses it about 4 times in 100,000.
+    at 0.8 about once in ten million where nodes are small.  Each time that a large node branches,
+    the pair stays together with probability 1 - (1 - s)², so it is still missed less than once in
+    500,000 after two branchings.
     """
     known = lambda c: F.when(F.col(c) < _NO_ID, F.col(c))
-    return near_groups(docs, words, percent).select(
+    return near_groups(docs, words, percent, node_size).select(
         known("id").alias("doc_id"), "n_shingles", known("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"))
 
 
-def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, node_size: int = NODE_SIZE) -> DataFrame:
     """``near_duplicates`` by ``document_key``: ``id``, ``n_shingles`` and ``component``, the smallest key of the group."""
     texts = docs.select(document_key().alias("id"), "text")
     sets = stored(texts.mapInArrow(lambda b: _sketches(b, words),
                                    "id long, n_shingles long, left long, right long, sketch binary"), "shingle-sets")
-    distinct = (sets.where("n_shingles > 0").groupBy("n_shingles", "left", "right")
-                .agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")))
-    found, crowded = _candidates(distinct.select("id", "sketch"))
-    candidates = stored(found, "candidates")
-    ends = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(crowded.select("id")).distinct()
-    involved = stored(texts.join(ends.hint("shuffle_hash"), "id", "left_semi"), "involved-texts")
-
-    # One link for each document first; most others then join documents already connected.
-    best = candidates.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
-    links = stored(_confirmed(best, involved, words, percent), "links")
-    same = components(links)
-    rest = (candidates.join(same.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left")
-            .join(same.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
-            .where("of_a IS NULL OR of_b IS NULL OR of_a <> of_b").select("a", "b").join(best, ["a", "b"], "left_anti"))
-    more = stored(_confirmed(rest, involved, words, percent), "links")
-    if not crowded.isEmpty():
-        apart = stored(_across_groups(crowded, components(links.union(more))).join(candidates, ["a", "b"], "left_anti"), "candidates")
-        more = more.union(stored(_confirmed(apart, involved, words, percent), "links"))
-    equal = (sets.where("n_shingles > 0").join(
-        sets.where("n_shingles > 0").groupBy("n_shingles", "left", "right").agg(F.min("id").alias("a")),
-        ["n_shingles", "left", "right"]).where("a <> id").select("a", F.col("id").alias("b")))
-    groups = components(links.union(more).union(equal))
-    return sets.join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    some, same = sets.where("n_shingles > 0"), ["n_shingles", "left", "right"]
+    distinct = some.groupBy(*same).agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"))
+    nodes = _nodes(distinct, node_size)
+
+    first = F.col("node").bitwiseAND(int(_TREE)) < FIRST_TREES
+    links = _linked(_dealt(nodes.where(first).withColumn("group", F.col("id")), node_size), texts, words, percent)
+    groups = components(links).select("id", F.col("component").alias("group"))
+    known = nodes.where(~first | (F.col("size") > node_size)).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    small, large = (known.where(F.col("size") <= node_size), known.where(F.col("size") > node_size))
+    cells = _dealt(small, node_size)
+    if not nodes.where(F.col("size") > node_size).isEmpty():
+        cells = cells.union(_across(stored(large, "large-nodes"), node_size))
+    more = _linked(cells, texts, words, percent)
+
+    equal = some.join(distinct.select(*same, F.col("id").alias("a")), same).where("a <> id").select("a", F.col("id").alias("b"))
+    whole = components(links.union(more).union(equal))
+    return sets.join(whole, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
 def shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,149 +123,139 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 ["id", "n_shingles", "left", "right", "sketch"])
 
 
-def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _alike(tokens: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Equal tokens of sketches, out of ``TOKENS``."""
-    return (a == b).sum(axis=1, dtype=np.int32)
+    return np.bitwise_count((tokens == own).view(np.uint64)).sum(axis=1)
 
 
 def _tokens(column: pa.Array) -> np.ndarray:
     return joined(column, "u4").reshape(-1, TOKENS)
 
 
-def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` with a similar sketch (``alike``) from all trees, and the rows of large first nodes."""
+def _nodes(sets: DataFrame, node_size: int) -> DataFrame:
+    """The nodes of all trees in which documents meet: ``node``, ``id``, ``sketch``, the node's ``size`` and its ``pivot``."""
     def branch(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = _tokens(batch.column("sketch"))
-            if not level:
-                tree = np.arange(TREES, dtype=np.uint64)
-                keys = mix(tokens[:, :TREES].astype(np.uint64) + ((tree + np.uint64(1)) << np.uint64(32)))
-                rows = np.repeat(np.arange(len(tokens)), TREES)
-            else:
-                pivot = _tokens(batch.column("pivot").field("sketch"))
-                batch = batch.filter(pa.array(_alike(tokens, pivot) < SETTLED))
-                tokens = _tokens(batch.column("sketch"))
-                node = batch.column("node").to_numpy().view(np.uint64)
+            tokens = _tokens(batch.column("sketch")).astype(np.uint64)
+            if level:
+                node = batch.column("node").to_numpy().view(np.uint64)[:, None]
                 tree = node & _TREE
-                rows = np.arange(len(tokens))
-                keys = node
-                for step in range(_USED[level - 1], _USED[level]):
-                    chosen = tokens[rows, _PATHS[tree.astype(np.int64), step]]
-                    keys = mix(keys ^ mix(chosen.astype(np.uint64) + np.uint64(step << 32)))
-            keys = keys & ~_TREE | tree
+                steps = np.array([2 * level - 1, 2 * level])
+                chosen = tokens[np.arange(len(tokens))[:, None], _PATHS[tree.astype(np.int64), steps]]
+            else:
+                node, steps = np.uint64(0), np.zeros(1, np.int64)
+                tree, chosen = np.arange(TREES, dtype=np.uint64), tokens[:, :TREES]
+            keys = mix(node ^ mix(chosen + (steps.astype(np.uint64) << np.uint64(40)) + (tree << np.uint64(32)))) & ~_TREE | tree
+            rows = pa.array(np.repeat(np.arange(len(tokens)), keys.shape[1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column("id").take(pa.array(rows)),
-                 batch.column("sketch").take(pa.array(rows))], ["node", "id", "sketch"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if carried is None else [carried, batch]).combine_chunks()
-            carried = table.to_batches()[0]
-            node = carried.column("node").to_numpy()
-            done = int(np.flatnonzero(node == node[-1])[0])
-            if done:
-                yield from pairs(carried.slice(0, done))
-            carried = carried.slice(done)
-        if carried is not None:
-            yield from pairs(carried)
-
-    def pairs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        node, ids, tokens = rows.column("node").to_numpy(), rows.column("id").to_numpy(), _tokens(rows.column("sketch"))
-        for step in range(1, len(node)):
-            near = np.flatnonzero(node[step:] == node[:-step])
-            if not len(near):
-                break
-            yield _pairs(ids[near], ids[near + step], _alike(tokens[near], tokens[near + step]))
-
-    def with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pivot = batch.column("pivot")
-            yield _pairs(batch.column("id").to_numpy(), pivot.field("id").to_numpy(),
-                         _alike(_tokens(batch.column("sketch")), _tokens(pivot.field("sketch"))))
-
-    found, found_schema = [], "a long, b long, alike int"
-    rows = sets
-    for level in range(len(_USED)):
-        rows = rows.mapInArrow(lambda b, level=level: branch(b, level), "node long, id long, sketch binary")
-        nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("node", "id")).alias("pivot"))
-        rows = stored(rows.join(nodes.where("size > 1"), "node"), "nodes")
-        small = (rows.where(F.col("size") <= NODE_SIZE).select("node", "id", "sketch")
-                 .repartition(partitions(sets.sparkSession), "node").sortWithinPartitions("node"))
-        found.append(small.mapInArrow(compare, found_schema))
-        rows = rows.where(F.col("size") > NODE_SIZE)
-        if not level:
-            crowded = rows.select("node", "id", "sketch")
-        pivots = rows.where("id = pivot").dropDuplicates(["node"]).select("node", F.struct("id", "sketch").alias("pivot"))
-        with_pivots = rows.drop("pivot").join(pivots, "node")
-        found.append(with_pivots.mapInArrow(with_pivot, found_schema))
-        if rows.isEmpty():
+                [pa.array(keys.ravel().view(np.int64)), *(batch.column(c).take(rows) for c in ("id", "n_shingles", "sketch"))],
+                ["node", "id", "n_shingles", "sketch"])
+
+    rows, found = sets.select("id", "n_shingles", "sketch"), []
+    for level in range(LEVELS):
+        rows = rows.mapInArrow(lambda b, level=level: branch(b, level), "node long, id long, n_shingles long, sketch binary")
+        sizes = rows.groupBy("node").agg(F.sum(F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / LONG))).alias("size"),
+                                         F.count("*").alias("count"), F.min_by("id", F.xxhash64("id")).alias("pivot"))
+        rows = stored(rows.join(sizes.where("count > 1"), "node"), "nodes")
+        large = rows.where((F.col("size") > node_size) & (F.col("count") > 2))
+        last = level == LEVELS - 1 or large.isEmpty()
+        found.append(rows if last else rows.where((F.col("size") <= node_size) | (F.col("count") == 2)))
+        if last:
             break
-        rows = with_pivots.select("node", "id", "sketch", "pivot")
-    merged = found[0]
-    for part in found[1:]:
-        merged = merged.union(part)
-    return merged.groupBy("a", "b").agg(F.max("alike").alias("alike")), crowded
-
+        rows = large
+    return reduce(DataFrame.union, found).drop("count", "n_shingles")
+
+
+def _dealt(nodes: DataFrame, node_size: int) -> DataFrame:
+    """Each node as one cell, or dealt to several that all hold its pivot."""
+    sides = F.ceil(F.col("size") / node_size)
+    side = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), sides - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id"), sides)))
+    return nodes.withColumn("side", F.explode(side)).select(
+        F.when(sides == 1, F.col("node")).otherwise(F.xxhash64("node", "side")).alias("cell"), "id", "group", "sketch")
+
+
+def _across(nodes: DataFrame, node_size: int) -> DataFrame:
+    """Large nodes dealt to cells in which each document outside the largest group meets all others."""
+    sizes = (nodes.groupBy("node", "group").agg(F.count("*").alias("count")).groupBy("node").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"), (F.sum("count") - F.max("count")).alias("others"))
+        .where("others > 0").withColumn("apart", F.ceil(F.col("others") / node_size)))
+    rows = nodes.join(sizes, "node").withColumn("sides", F.ceil(F.col("size") / node_size))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    own = lambda count: F.array(F.pmod(F.xxhash64("id"), count))
+    met = (rows.withColumn("one", F.explode(every("apart"))).withColumn("two", F.explode(own("sides"))).union(
+        rows.where("group <> main").withColumn("one", F.explode(own("apart"))).withColumn("two", F.explode(every("sides")))))
+    return met.select(F.xxhash64("node", "one", "two").alias("cell"), "id", "group", "sketch")
+
+
+def _linked(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the documents of a cell whose full shingle sets are similar enough."""
+    def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_cells(batches):
+            cell, group, tokens = batch.column("cell").to_numpy(), batch.column("group").to_numpy(), _tokens(batch.column("sketch"))
+            found, bounds = np.zeros(len(cell), bool), cell_bounds(cell)
+            pairs = bounds[:-1][np.diff(bounds) == 2]
+            pairs = pairs[(group[pairs] != group[pairs + 1]) & (_alike(tokens[pairs], tokens[pairs + 1]) >= LEAST)]
+            found[pairs] = found[pairs + 1] = True
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                if end - begin > 2:
+                    found[begin:end] = _with_partner(group[begin:end], tokens[begin:end])
+            yield batch.select(["cell", "id", "group"]).filter(pa.array(found))
 
-def _across_groups(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of large nodes that have a similar sketch but belong to different groups.
-
-    A node's documents are dealt to sides; every two sides meet in a task of their own.
-    """
-    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            node, tokens = batch.column("node").to_numpy().view(np.uint64), _tokens(batch.column("sketch"))
-            second = tokens[np.arange(len(tokens)), _PATHS[(node & _TREE).astype(np.int64), 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(node ^ mix(second.astype(np.uint64))).view(np.int64)), *(batch.column(c) for c in ("id", "sketch", "group"))],
-                ["node", "id", "sketch", "group"])
-
-    def compare(rows: pa.Table) -> pa.Table:
-        ids, group, side = (rows[c].to_numpy() for c in ("id", "group", "side"))
-        tokens = _tokens(rows["sketch"].combine_chunks())
-        names, sizes = np.unique(group, return_counts=True)
-        main, first = group == names[sizes.argmax()], side == rows["left"][0].as_py()
-        alone = rows["left"][0].as_py() == rows["right"][0].as_py()
-        found = [_pairs(ids[:0], ids[:0], np.zeros(0, np.int32))]
-        for i in np.flatnonzero(~main):  # two members of the largest group need no comparison
-            others = np.flatnonzero((group != group[i]) & (main | (ids > ids[i])) & (alone | (first != first[i])))
-            found.append(_pairs(np.full(len(others), ids[i]), ids[others], _alike(tokens[others], tokens[i])))
-        return pa.Table.from_batches(found).select(["a", "b"])
-
-    rows = crowded.join(groups.select("id", F.col("component").alias("group")), "id", "left").select(
-        "node", "id", "sketch", F.coalesce("group", "id").alias("group")).mapInArrow(
-            narrowed, "node long, id long, sketch binary, group long")
-    nodes = rows.groupBy("node").agg(F.ceil(F.count("*") / SIDE).cast("int").alias("sides"), F.min("group").alias("least"),
-                                     F.max("group").alias("most")).where("least <> most").select("node", "sides")
-    dealt = rows.join(nodes, "node").withColumn("side", F.pmod(F.xxhash64("id"), "sides").cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).select(
-        "node", "id", "sketch", "group", "side", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"))
-    return met.groupBy("node", "left", "right").applyInArrow(compare, "a long, b long").distinct()
-
-
-def _pairs(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> pa.RecordBatch:
-    some = np.flatnonzero((alike >= LEAST) & (a != b))
-    a, b = a[some], b[some]
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike[some])],
-                                      ["a", "b", "alike"])
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sides.append([h[b[r]:b[r + 1]] for block in blocks(batch.column(name))
-                              for h, b in [shingles(block, words)] for r in range(block.rows)])
-            linked = []
-            for x, y in zip(*sides, strict=True):
-                x, y = np.unique(x), np.unique(y)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_cells(batches):
+            ids, group, bounds = batch.column("id").to_numpy(), batch.column("group").to_numpy(), cell_bounds(batch.column("cell").to_numpy())
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                own = ids[begin:end]
+                first = _joined_sets(batch.column("text").slice(begin, end - begin), group[begin:end], words, percent)
+                some = np.flatnonzero(own[first] != own)
+                yield pa.RecordBatch.from_arrays([pa.array(own[first[some]]), pa.array(own[some])], ["a", "b"])
+
+    count = partitions(cells.sparkSession)
+    alike = stored(cells.repartition(count, "cell").sortWithinPartitions("cell")
+                   .mapInArrow(look_alike, "cell long, id long, group long"), "look-alikes")
+    return stored(alike.join(texts, "id").repartition(count, "cell").sortWithinPartitions("cell")
+                  .mapInArrow(compare, "a long, b long").distinct(), "links")
+
+
+def _with_partner(group: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Which rows of a cell look like one of another group."""
+    found = np.zeros(len(group), bool)
+    names, inverse, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    for row in np.flatnonzero(inverse != sizes.argmax()) if len(names) > 1 else ():
+        if found[row]:  # only those without a partner yet gain by it
+            others = np.flatnonzero(~found)
+            near = others[(_alike(tokens[others], tokens[row]) >= LEAST) & (group[others] != group[row])]
+        else:
+            near = np.flatnonzero((_alike(tokens, tokens[row]) >= LEAST) & (group != group[row]))
+            found[row] = len(near) > 0
+        found[near] = True
+    return found
+
+
+def _joined_sets(texts: pa.Array, group: np.ndarray, words: int, percent: int) -> np.ndarray:
+    """For each row of a cell, the first row of the group it is in once all similar sets are joined."""
+    sets = [np.unique(hashes[bounds[r]:bounds[r + 1]]) for block in blocks(texts)
+            for hashes, bounds in [shingles(block, words)] for r in range(block.rows)]
+    sizes = np.array([len(s) for s in sets])
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    inside = np.zeros(len(names), bool)
+
+    def similar(row: int, others: np.ndarray) -> np.ndarray:
+        small, large = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
+        near = np.flatnonzero((100 * small >= percent * large) & (small > 0))
+        result = np.zeros(len(others), bool)
+        if len(near):
+            chosen = others[near]
+            own = codes[bounds[row]:bounds[row + 1]]
+            inside[own] = True
+            met = inside[codes[ranges(bounds[chosen], sizes[chosen])]]
+            both = np.add.reduceat(met, np.cumsum(sizes[chosen]) - sizes[chosen], dtype=np.int64)
+            inside[own] = False
+            result[near] = 100 * both >= percent * (sizes[chosen] + sizes[row] - both)
+        return result
+
+    labels = grouped(np.unique(group, return_inverse=True)[1], similar)
+    _, first, inverse = np.unique(labels, return_index=True, return_inverse=True)
+    return first[inverse]

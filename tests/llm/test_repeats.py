@@ -76,7 +76,8 @@ def test_suffix_arrays_and_common_prefixes():
             assert (previous[b], common[b]) == (a, shared)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("node_size", [8192, 25])
+def test_near_duplicates_equal_brute_force(spark, node_size):
     rng = random.Random(3)
     rows = [(0, None), (1, " \n"), (2, "one two"), (3, "ONE  two"), (4, "one"), (5, "é " * 20_000)]
     for group in range(12):
@@ -98,28 +99,30 @@ def test_near_duplicates_equal_brute_force(spark):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, node_size=node_size).collect()}
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_pairs_inside_a_mass_of_less_similar_texts_are_linked(spark):
+@pytest.mark.parametrize("node_size", [8192, 100])
+def test_pairs_inside_a_mass_of_less_similar_texts_are_linked(spark, node_size):
     """All texts share a long passage, too little for a link; some pairs share nearly all of the rest (made-up words)."""
     rng = random.Random(5)
     words = lambda n: [str(rng.random()) for _ in range(n)]
     shared = words(150)
     rows = [(i, " ".join(shared + words(50))) for i in range(400)]
     rows += [(1000 + i, rows[i][1] + " " + " ".join(words(8))) for i in range(0, 400, 20)]
-    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), node_size=node_size).collect()
     assert {(r.doc_id, r.component_id) for r in got if not r.kept} == {(1000 + i, i) for i in range(0, 400, 20)}
 
 
-def test_texts_close_to_one_member_of_a_large_group_join_it(spark):
+@pytest.mark.parametrize("node_size", [8192, 150])
+def test_texts_close_to_one_member_of_a_large_group_join_it(spark, node_size):
     """600 texts share 94 percent of their words; each of 60 more is close enough to one of them only (made-up words)."""
     rng = random.Random(6)
     shared = [f"s{k}" for k in range(485)]
     group = [shared + [f"m{i}-{k}" for k in range(15)] for i in range(600)]
     near = [rng.sample(shared, 395) + group[10 * i][485:] for i in range(60)]
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(group + near)], "doc_id long, text string")
-    got = near_duplicates(docs.repartition(3), words=1).collect()
+    got = near_duplicates(docs.repartition(3), words=1, node_size=node_size).collect()
     assert {(r.doc_id, r.component_id) for r in got} == {(i, 0) for i in range(660)}
