@@ -77,15 +77,17 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, node_size: i
     distinct = some.groupBy(*same).agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"))
     nodes = _nodes(distinct, node_size)
 
-    first = F.col("node").bitwiseAND(int(_TREE)) < FIRST_TREES
-    links = _linked(_dealt(nodes.where(first).withColumn("group", F.col("id")), node_size), texts, words, percent)
+    large = nodes.where(F.col("size") > node_size)
+    alike = _look_alikes(_dealt(nodes.withColumn("group", F.col("id")), node_size))
+    involved = stored(texts.join(alike.select("id").union(large.select("id")).distinct().hint("shuffle_hash"), "id", "left_semi"),
+                      "involved-texts")
+    links = _linked(alike.where(f"tree < {FIRST_TREES}"), involved, words, percent)
     groups = components(links).select("id", F.col("component").alias("group"))
-    known = nodes.where(~first | (F.col("size") > node_size)).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    small, large = (known.where(F.col("size") <= node_size), known.where(F.col("size") > node_size))
-    cells = _dealt(small, node_size)
-    if not nodes.where(F.col("size") > node_size).isEmpty():
-        cells = cells.union(_across(stored(large, "large-nodes"), node_size))
-    more = _linked(cells, texts, words, percent)
+    known = lambda rows: rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    cells = known(alike.where(f"tree >= {FIRST_TREES}"))
+    if not large.isEmpty():
+        cells = cells.unionByName(_across(stored(known(large), "large-nodes"), node_size))
+    more = _linked(_look_alikes(cells), involved, words, percent)
 
     equal = some.join(distinct.select(*same, F.col("id").alias("a")), same).where("a <> id").select("a", F.col("id").alias("b"))
     whole = components(links.union(more).union(equal))
@@ -172,7 +174,8 @@ def _dealt(nodes: DataFrame, node_size: int) -> DataFrame:
     side = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), sides - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), sides)))
     return nodes.withColumn("side", F.explode(side)).select(
-        F.when(sides == 1, F.col("node")).otherwise(F.xxhash64("node", "side")).alias("cell"), "id", "group", "sketch")
+        F.when(sides == 1, F.col("node")).otherwise(F.xxhash64("node", "side")).alias("cell"),
+        F.col("node").bitwiseAND(int(_TREE)).alias("tree"), "id", "group", "sketch")
 
 
 def _across(nodes: DataFrame, node_size: int) -> DataFrame:
@@ -185,11 +188,12 @@ def _across(nodes: DataFrame, node_size: int) -> DataFrame:
     own = lambda count: F.array(F.pmod(F.xxhash64("id"), count))
     met = (rows.withColumn("one", F.explode(every("apart"))).withColumn("two", F.explode(own("sides"))).union(
         rows.where("group <> main").withColumn("one", F.explode(own("apart"))).withColumn("two", F.explode(every("sides")))))
-    return met.select(F.xxhash64("node", "one", "two").alias("cell"), "id", "group", "sketch")
+    return met.select(F.xxhash64("node", "one", "two").alias("cell"), F.col("node").bitwiseAND(int(_TREE)).alias("tree"),
+                      "id", "group", "sketch")
 
 
-def _linked(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join the documents of a cell whose full shingle sets are similar enough."""
+def _look_alikes(cells: DataFrame) -> DataFrame:
+    """The rows of cells whose sketch looks like that of a row of another group there."""
     def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_cells(batches):
             cell, group, tokens = batch.column("cell").to_numpy(), batch.column("group").to_numpy(), _tokens(batch.column("sketch"))
@@ -200,8 +204,14 @@ def _linked(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 if end - begin > 2:
                     found[begin:end] = _with_partner(group[begin:end], tokens[begin:end])
-            yield batch.select(["cell", "id", "group"]).filter(pa.array(found))
+            yield batch.filter(pa.array(found))
+
+    return stored(cells.repartition(partitions(cells.sparkSession), "cell").sortWithinPartitions("cell")
+                  .mapInArrow(look_alike, cells.schema), "look-alikes")
 
+
+def _linked(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the documents of a cell whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_cells(batches):
             ids, group, bounds = batch.column("id").to_numpy(), batch.column("group").to_numpy(), cell_bounds(batch.column("cell").to_numpy())
@@ -211,10 +221,8 @@ def _linked(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 some = np.flatnonzero(own[first] != own)
                 yield pa.RecordBatch.from_arrays([pa.array(own[first[some]]), pa.array(own[some])], ["a", "b"])
 
-    count = partitions(cells.sparkSession)
-    alike = stored(cells.repartition(count, "cell").sortWithinPartitions("cell")
-                   .mapInArrow(look_alike, "cell long, id long, group long"), "look-alikes")
-    return stored(alike.join(texts, "id").repartition(count, "cell").sortWithinPartitions("cell")
+    return stored(cells.select("cell", "id", "group").join(texts, "id")
+                  .repartition(partitions(cells.sparkSession), "cell").sortWithinPartitions("cell")
                   .mapInArrow(compare, "a long, b long").distinct(), "links")
 
 
