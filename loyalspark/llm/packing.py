@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loyalspark.llm.components import stored
 from loyalspark.llm.numbering import numbered
@@ -50,6 +51,19 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
+@lru_cache(maxsize=4)
+def _plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(path: str, text: str) -> np.ndarray:
+    """The ids of a whole text, added tokens written in it included."""
+    try:
+        return byte_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # white space too long for its way of splitting a text
+        return np.array(_plain_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, keep_ids: bool = False,
                  order: str | None = None) -> DataFrame:
     """Tokenise whole texts, added tokens written in them included, end each with ``end``, and cut only those longer than ``length``.
@@ -59,12 +73,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int =
     column ``order`` as ``position``.
     """
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = byte_tokenizer(tokenizer), np.array([end], np.uint32).tobytes()
+        last = np.array([end], np.uint32).tobytes()
         for whole in batches:
             for lo in range(0, whole.num_rows, 500):
                 batch, out = whole.slice(lo, 500), []
                 for row, text in enumerate(batch.column("text").fill_null("").to_pylist()):
-                    ids = encoder.encode_to_numpy(text, allowed_special="all").tobytes() + last
+                    ids = encode(tokenizer, text).tobytes() + last
                     n, start = len(ids) // 4, 0
                     for piece in range(-(-n // length)):
                         stop = n - (-(-n // length) - 1 - piece) * length

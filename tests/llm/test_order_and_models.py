@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from loyalspark.llm import queries
 from loyalspark.llm.license_scan import fit_license_model, license_notices
 from loyalspark.llm.mixing import block_slots, mix_sources
-from loyalspark.llm.packing import byte_tokenizer, pack_documents, plan_sequences
+from loyalspark.llm.packing import byte_tokenizer, encode, pack_documents, plan_sequences
 from loyalspark.llm.toxicity import fit_toxicity
 from loyalspark.llm.vector_search import nearest
 
@@ -27,6 +27,12 @@ def test_encoder_gives_the_tokenizers_ids():
             assert fast.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("part", [" ", "\n", "a", "\u00a0 "])
+def test_very_long_runs_are_encoded(part):
+    path, text = queries.tokenizer_path(), "start" + part * (1_000_000 // len(part)) + "end"
+    assert encode(path, text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_an_exact_round_trip(spark):
     path, rng = queries.tokenizer_path(), random.Random(1)
     rows = [(0, None), (1, ""), (2, "x" * 9000), (80, "one <|endoftext|> two")] + [(i, "some words " * rng.randint(1, 900)) for i in range(3, 80)]
