@@ -7,7 +7,7 @@ or "last" is an aggregate (``min_by`` / ``max_by``), never a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalspark.functions.points import points
@@ -27,35 +27,13 @@ def first_request_per_card(requests: DataFrame, stored_members: DataFrame) -> Da
     return requests.join(fresh, ["cardnumber", "seq"], "left_semi")
 
 
-def assign_ids(rows: DataFrame, base: int, id_col: str = "id", order_col: str = "seq",
-               buckets: int | None = None) -> DataFrame:
-    """Number rows ``base + 1, base + 2, ...`` in ``order_col`` order, in parallel.
+def assign_ids(rows: DataFrame, base: int) -> DataFrame:
+    """Give each row an ``id`` above ``base`` that no other row has, in ``seq`` order.
 
-    Rows are cut into ``buckets`` value ranges of ``order_col`` at
-    approximate quantiles (a deterministic function of the value, so every
-    evaluation agrees), numbered within each bucket by a window partitioned
-    by bucket, and shifted by the counts of the buckets before.  The
-    boundary list and the offsets table each have one entry per bucket, which
-    bounds what is collected and broadcast.
+    Ids are as far apart as the rows' unique ``seq`` values, so no row needs to know of the others.
     """
-    spark = rows.sparkSession
-    k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds = []
-    if k > 1:
-        found = rows.agg(F.percentile_approx(order_col, [i / k for i in range(1, k)], 10_000)).first()[0]
-        bounds = sorted({b for b in (found or []) if b is not None})
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(order_col) > F.lit(b)).cast("int")
-    tagged = rows.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    numbered = local.join(F.broadcast(offsets), "_bucket")
-    new_id = (F.lit(base) + F.col("_off") + F.col("_pos")).cast("bigint")
-    return numbered.withColumn(id_col, new_id).drop("_bucket", "_pos", "_off")
+    first = rows.agg(F.min("seq")).first()[0] or 0
+    return rows.withColumn("id", F.col("seq") - F.lit(first) + F.lit(base + 1))
 
 
 def max_id(df: DataFrame, column: str) -> int:

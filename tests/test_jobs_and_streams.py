@@ -1,5 +1,10 @@
 """Jobs and streams: refresh without double counting, stream equals batch, restarts."""
 
+import datetime
+import json
+from decimal import Decimal
+
+import pytest
 from pyspark.sql import functions as F
 
 from loyalspark.operators import speed_layer as SL
@@ -15,10 +20,22 @@ def test_campaign_stream_equals_batch_rule(spark, sf0001):
     assert rows(stream) == rows(batch)
 
 
-def test_campaign_stream_resume_equals_batch_rule(spark, sf0001):
-    resumed = streaming.campaign_stream_resume(spark, sf0001, batches_per_run=1).toPandas()
-    batch = speed.campaign_rule(spark, sf0001).toPandas()
-    assert rows(resumed) == rows(batch)
+def test_restarts_carry_the_state(spark, sf0001, tmp_path):
+    """Many small triggers over three restarts leave the offers and stored deltas of one run."""
+    from loyalspark.streaming import campaign
+    deltas, left = read_table(spark, sf0001, "delta_balances"), []
+    for name, stops in (("one", []), ("many", [1, 2, 2])):
+        out = str(tmp_path / name)
+        progress = streaming.run_campaign(spark, sf0001, out, stops, per_partition=800 if name == "one" else 30)
+        left.append((rows(campaign.read_events(spark, out).toPandas()), rows(campaign.read_state(spark, deltas, out).toPandas())))
+    assert len(progress) > 4 and left[0] == left[1]
+    assert left[0][0] == rows(speed.campaign_rule(spark, sf0001).toPandas())
+
+
+def test_throughput_report_covers_all_messages(spark, sf0001):
+    report = streaming.stream_throughput_report(spark, sf0001).toPandas()
+    assert report["messages"].sum() == read_table(spark, sf0001, "purchase_messages").count()
+    assert (report["messages_per_second"] > 0).all()
 
 
 def test_stream_source_and_tail_deliver_every_message_once(spark, sf0001):
@@ -80,33 +97,46 @@ def test_hot_key_split_is_exact(spark, sf0001):
     assert rows(a) == rows(c)
 
 
-def test_assign_ids_is_dense_and_stable_when_cached(spark, data_root):
-    import os
-    from loyalspark.operators.ledger import assign_ids
-    messages = read_table(spark, os.path.join(data_root, "sf0.01"), "purchase_messages")
-    numbered = assign_ids(messages, 100).persist()
-    try:
-        stats = numbered.agg(F.count("*").alias("n"), F.countDistinct("id").alias("d"),
-                             F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-        assert stats.n == messages.count() == stats.d
-        assert (stats.lo, stats.hi) == (101, 100 + stats.n)
-        ordered = numbered.orderBy("seq").select("id").toPandas()["id"]
-        assert ordered.is_monotonic_increasing
-    finally:
-        numbered.unpersist()
-
-
-def test_landed_topic_keeps_every_message(spark, data_root, tmp_path):
-    import os
-    from loyalspark.streaming import topics
-    messages = read_table(spark, os.path.join(data_root, "sf0.01"), "purchase_messages")
-    tagged, size = topics.replay_blocks(messages)
-    assert tagged.count() == messages.count()
-    per_partition = tagged.groupBy("block", "topic_partition").count().agg(F.max("count")).first()[0]
-    assert per_partition <= topics.PER_PARTITION_CAP
-    blocks = topics.land_topic(messages, str(tmp_path / "topic"))
-    landed = spark.read.parquet(str(tmp_path / "topic"))
-    assert landed.count() == messages.count() and blocks == -(-messages.count() // size)
+def test_new_ids_need_no_numbering(spark):
+    rows = spark.range(0, 1_000, 7).select((F.col("id") * 1_000_003 - 5).alias("seq"))
+    ids = [r.id for r in ledger.L.assign_ids(rows, 100).orderBy("seq").collect()]
+    assert ids[0] == 101 and sorted(set(ids)) == ids
+    assert ledger.L.assign_ids(rows.limit(0), 100).count() == 0
+
+
+def test_triggers_keep_to_the_cap_and_to_arrival_order(spark, tmp_path):
+    """Files whose row groups overlap, one message in five of another topic partition; made up for this test."""
+    from loyalspark.streaming.topics import TopicReader
+    made = spark.range(3_000).select((F.col("id") * 1_000).alias("seq"), F.when(F.col("id") % 5 == 0, 1).otherwise(0).alias("topic_partition"),
+                                     F.lit(None).cast("long").alias("msg_key"), F.lit("x").alias("value"),
+                                     F.lit(None).cast("timestamp_ntz").alias("received_at"))
+    made.repartition(4).write.parquet(str(tmp_path / "topic"))
+    options = {"path": str(tmp_path / "topic"), "startingOffsets": "earliest", "maxPerPartition": "100"}
+    reader, start, seen = TopicReader(options), None, []
+    while (end := reader.latestOffset()) != start:
+        batch = [pair for part in reader.partitions(start or reader.initialOffset(), end) for rows in reader.read(part)
+                 for pair in zip(rows["seq"].to_pylist(), rows["topic_partition"].to_pylist(), strict=True)]
+        assert max(sum(p == q for _, p in batch) for q in (0, 1)) <= 100
+        seen += sorted(s for s, _ in batch)
+        start = end
+    assert seen == [i * 1_000 for i in range(3_000)]
+    assert TopicReader(options | {"startingOffsets": "latest"}).initialOffset() == {"seq": 2_999_000}
+    made.limit(0).write.parquet(str(tmp_path / "empty"))
+    nothing = TopicReader(options | {"path": str(tmp_path / "empty")})
+    assert nothing.latestOffset() == nothing.initialOffset()
+
+
+def test_tail_shows_only_what_arrives_after_its_start(spark, tmp_path):
+    from loyalspark import schemas
+    from loyalspark.streaming.topics import purchase_source
+    path = str(tmp_path / "topic")
+    add = lambda *seqs: spark.createDataFrame([(s, 0, None, f"m{s}", None) for s in seqs], schemas.PURCHASE_MESSAGES).write.mode("append").parquet(path)
+    add(1, 2)
+    query = streaming.start_tail(purchase_source(spark, "parquet-topic", {"path": path}), str(tmp_path))
+    query.processAllAvailable()
+    add(3, 4)
+    streaming.finish(query)
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {(3, "m3"), (4, "m4")}
 
 
 def test_message_numbers_are_unique_and_keep_partition_order(spark):
@@ -142,3 +172,26 @@ def test_refreshes_leave_the_stream_running(spark, sf0001):
     served = streaming.lambda_cycle_live(spark, sf0001)
     assert served.count() > 0
     assert served.groupBy("member", "year", "month").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("switches", [[0], [1], [2], [3], [1, 2, 3]])
+def test_streamed_points_outlast_a_refresh(spark, tmp_path, switches):
+    """Purchases that only the topic has are served wherever a refresh falls (made-up messages)."""
+    from loyalspark import schemas
+    from loyalspark.streaming.lambda_cycle import LambdaCycle
+    day = lambda d: datetime.datetime(2017, 6, d)
+    message = lambda seq, member, points: (seq, 0, member, json.dumps({
+        "member": {"id": member}, "partner": "BOOKS", "amount": 1, "basePoints": points, "date": day(seq).isoformat()}), day(seq))
+    # Member 1 is streamed only; member 2 has the messages 4 and 5 in the log as well.
+    topic = spark.createDataFrame([message(*m) for m in ((1, 1, 10), (2, 1, 20), (3, 3, 5), (4, 2, 7), (5, 2, 9), (6, 1, 40))], schemas.PURCHASE_MESSAGES)
+    log = spark.createDataFrame([(i, 2, "BOOKS", Decimal(1), "EUR", points, None, day(d), i) for i, d, points in ((1, 1, 100), (2, 4, 7), (3, 5, 9))],
+                                schemas.PURCHASES)
+    empty = lambda schema: spark.createDataFrame([], schema)
+    cycle = LambdaCycle(spark, str(tmp_path), topic, empty(schemas.MONTHLY_BALANCES), empty(schemas.DELTA_BALANCES))
+    for batch in range(3):
+        if batch in switches:
+            cycle.refresh(log, cut_seq=1 + batch)
+        cycle.take(topic.where(F.col("seq").between(2 * batch + 1, 2 * batch + 2)), batch)
+    if 3 in switches:
+        cycle.refresh(log, cut_seq=2)
+    assert {(r.member, r.total) for r in cycle.served().collect()} == {(1, 70), (2, 116), (3, 5)}
