@@ -61,13 +61,20 @@ def get(parsed: Column, path: str, spark_type: str) -> Column:
     return F.try_variant_get(parsed, path, spark_type)
 
 
-def is_money(parsed: Column, path: str) -> Column:
-    """A JSON number with at most two decimals that fits DECIMAL(19,2)."""
+def is_money(value: Column, parsed: Column, name: str) -> Column:
+    """True when the object's field ``name`` is a number with at most two decimals that fits DECIMAL(19,2).
+
+    ``VARIANT`` keeps numbers with an exponent or more than 38 digits as doubles.  Of these, only the
+    first kind can need no more than two decimals, which the exact text tells.  In a string such a
+    text has escaped quotes, and a nested field of the same name is told apart by its value.
+    """
+    path = f"$.{name}"
     t = json_type(parsed, path)
     scale = F.regexp_extract(t, r"^DECIMAL\([0-9]+,([0-9]+)\)$", 1)
-    shape_ok = t.isin(*INTEGER_TYPES) | ((scale != "") & (scale.cast("int") <= 2))
-    # an exponent form is accepted when its value needs no more than two decimals
-    as_double = get(parsed, path, "double")
-    double_ok = (t == "DOUBLE") & (as_double == F.round(as_double, 2))
-    fits = get(parsed, path, "decimal(19,2)").isNotNull()
-    return F.coalesce((shape_ok | double_ok) & fits, F.lit(False))
+    plain = t.isin(*INTEGER_TYPES) | ((scale != "") & (scale.cast("int") <= 2))
+    text = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9.]+[eE][-+]?[0-9]+)', 1)
+    digits = F.length(F.regexp_replace(F.regexp_extract(text, r"^([-0-9.]+)[eE]", 1), r"^[-0.]+|\.|\.?0+$", ""))
+    exact = text.try_cast("decimal(38,20)")
+    with_exponent = ((text.try_cast("double") == get(parsed, path, "double")) & (digits <= 19) & (exact % F.expr("0.01BD") == 0)
+                     & ((exact != 0) | (text.try_cast("double") == 0)))
+    return F.coalesce(F.when(t == "DOUBLE", with_exponent).otherwise(plain) & get(parsed, path, "decimal(19,2)").isNotNull(), F.lit(False))

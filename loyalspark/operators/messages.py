@@ -37,11 +37,11 @@ def _date_of(j: Column, path: str) -> Column:
     return F.when(J.is_string(j, path), parse_local_datetime(J.get(j, path, "string")))
 
 
-def _purchase_body_checks(j: Column, date: Column) -> list[tuple[str, Column]]:
+def _purchase_body_checks(value: Column, j: Column, date: Column) -> list[tuple[str, Column]]:
     """Checks shared by purchase events and card-keyed purchase requests."""
     return [
         ("bad_partner", ~(J.is_string(j, "$.partner") & is_partner(J.get(j, "$.partner", "string")))),
-        ("bad_amount", ~J.is_money(j, "$.amount")),
+        ("bad_amount", ~J.is_money(value, j, "amount")),
         ("bad_points", ~J.is_integer(j, "$.basePoints")
          | ~(J.absent_or_null(j, "$.statusPoints") | J.is_integer(j, "$.statusPoints"))),
         ("bad_currency", ~(J.absent_or_null(j, "$.currency") | J.is_string(j, "$.currency"))),
@@ -99,7 +99,7 @@ def evaluate_purchase_events(messages: DataFrame) -> DataFrame:
     checks = [("null_value", value.isNull()),
               ("malformed_json", ~J.is_object(value, j)),
               ("missing_member", ~J.is_integer(j, "$.member.id"))]
-    checks += _purchase_body_checks(j, date)
+    checks += _purchase_body_checks(value, j, date)
     staged = messages.withColumn("_j", J.parse(value)).withColumn("_date", _date_of(j, "$.date"))
     return (staged
             .withColumn("reason", _first_reason(checks))
@@ -133,7 +133,7 @@ def evaluate_purchase_requests(requests: DataFrame) -> DataFrame:
     checks = [("null_value", value.isNull()),
               ("malformed_json", ~J.is_object(value, j)),
               ("bad_card", ~J.is_integer(j, "$.cardnumber"))]
-    checks += _purchase_body_checks(j, date)
+    checks += _purchase_body_checks(value, j, date)
     staged = requests.withColumn("_j", J.parse(value)).withColumn("_date", _date_of(j, "$.date"))
     return (staged
             .withColumn("reason", _first_reason(checks))

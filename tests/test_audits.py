@@ -4,6 +4,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loyalspark.operators import audits, running
 from loyalspark.operators import messages as M
@@ -49,7 +50,7 @@ def test_timeline_lists_every_accepted_purchase(spark, data_dir):
 @FOLDERS
 @pytest.mark.parametrize("hot_rows", [2_000_000, 3])
 def test_daily_replay_equals_a_fold_for_each_day(spark, data_dir, hot_rows, monkeypatch):
-    monkeypatch.setattr(running, "SEQ_BLOCK", 100)
+    monkeypatch.setattr(running, "BLOCK_ROWS", 100)
     purchases = purchases_of(spark, data_dir)
     pdf = purchases.toPandas()
     pdf["day"] = pdf.received_at.dt.date
@@ -109,3 +110,10 @@ def test_member_profiles(spark, data_dir):
         assert [tuple(b) for b in r.balances] == sorted(balances.get(r.member, []), key=order)
         assert [(o.assigned, o.partner, o.headline) for o in r.offers] == sorted(offers.get(r.member, []), key=order)
         assert (tuple(r.account) in accounts[r.member]) if r.account else r.member not in accounts
+
+
+def test_blocks_hold_many_rows_however_far_apart_seq_is(spark):
+    for step in (1, 12_000_000_007):
+        rows = spark.range(5_000).select((F.col("id") * step).alias("seq"))
+        sizes = [r["count"] for r in running.seq_blocks(rows, 500).groupBy("_block").count().collect()]
+        assert len(sizes) == 10 and max(sizes) <= 600 and sum(sizes) == 5_000

@@ -56,3 +56,13 @@ def test_seq_at_fraction_equals_a_sort(spark):
         df = spark.createDataFrame([(s,) for s in seqs], "seq long")
         for fraction in (0.0, 0.5, 0.9, 1.0):
             assert seq_at_fraction(df, fraction) == (sorted(seqs)[max(int(fraction * len(seqs)), 1) - 1] if seqs else 0)
+
+
+@pytest.mark.parametrize("number, accepted", [
+    ("4.99", True), ("5", True), ("-0.5", True), ("4.995", False), ("4.99" + "0" * 40 + "1", False), ("499e-2", True), ("4.9950e3", True),
+    ("4.995e0", False), ("1e-19", False), ("0e5", True), ("1e30", False), ("12345678901234567.89", True), ('"4.99"', False),
+    ("4.99" + "0" * 15 + "1e0", False), ("1.5E+1", True), ("null", False)])
+def test_amounts_have_two_decimals_at_most(spark, number, accepted):
+    df = spark.createDataFrame([(f'{{"note": "amount 1e1", "amount": {number}}}',)], "value string")
+    value = F.col("value")
+    assert df.select(J.is_money(value, J.parse(value), "amount")).first()[0] is accepted
