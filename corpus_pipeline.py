@@ -1,67 +1,17 @@
 """From raw documents to training sequences.
 
 Every stage takes ``(spark, docs, data_dir)``; its result is written and read again as the next
-stage's documents.  All but the last keep the columns of ``documents``; source mixing
-adds the ``position`` by which packing orders its sequences.
+stage's documents.  All but the last keep the columns of ``documents``; source mixing adds the
+``mix_position`` by which packing orders its sequences.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loyalspark.llm import queries
 from loyalspark.llm.components import stored
-from loyalspark.llm.exact_dedup import normalised
-from loyalspark.llm.mixing import mix_sources
-from loyalspark.llm.near_dedup import document_key, near_groups
-from loyalspark.llm.packing import pack_documents
-from loyalspark.llm.toxicity import fit_toxicity
-
-
-BLOCK = 16  # documents of one source that follow each other in the mix
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text alone does not look toxic."""
-    model = fit_toxicity(docs, queries.table(spark, data_dir, "labels"))
-    return model.keep(docs, below=queries.TOXIC_FROM)
-
-
-def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document for every group of equal texts."""
-    dropped = queries.duplicates_by_age(docs).where("NOT kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256")).distinct()
-    keyed = docs.withColumn("_digest", F.sha2(normalised(F.col("text")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
-    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
-
-
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document for every group that shares at least 80 percent of its 5-word shingles.
-
-    Rows that share an id, or have none, are told apart by their text.
-    """
-    repeated = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 AND _id IS NOT NULL").select("_id")
-    own = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").select(
-        F.when(F.col("_id").isNull(), F.col("doc_id")).alias("doc_id"), "text", F.struct(*map(docs.__getitem__, docs.columns)).alias("_row"))
-    dropped = near_groups(own, words=5, percent=80).where("id <> component").select("id").distinct()
-    return (own.withColumn("_key", document_key()).join(dropped, F.col("_key") == F.col("id"), "left_anti")
-            .dropDuplicates(["_key"]).select("_row.*"))
-
-
-def order_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their ``position`` in an order that keeps every source to its target weight."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    mix = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source"), block=BLOCK).select(
-        F.col("doc_id").alias("_key"), (F.col("slot") * BLOCK + F.col("place")).alias("position")).dropDuplicates(["_key"])
-    return keyed.join(mix, "_key").orderBy("position").select(*docs.columns, "position")
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sequences of at most 1024 tokens made of whole documents, in the order of the mix."""
-    return pack_documents(docs, queries.tokenizer_path(), order="position")
-
+from loyalspark.llm.stages import drop_copies, drop_near_copies, drop_toxic, order_by_weight, pack_sequences
 
 STAGES = [("toxicity", drop_toxic), ("exact_dedup", drop_copies), ("near_dedup", drop_near_copies),
           ("source_mix", order_by_weight), ("packing", pack_sequences)]
