@@ -22,6 +22,7 @@ from loyalspark.llm.places import partitions
 DISTANCE = 4
 SEGMENTS = DISTANCE // 2 + 1  # the fewest of which one differs by one bit at most
 SIDE = 1 << 19  # fingerprints of one variant that a task compares with as many others
+SMALL = 64  # fingerprints up to which all pairs of a cell are compared at once
 _CHUNK = 1 << 16  # hashes whose bits are counted at once
 
 
@@ -84,27 +85,28 @@ def _links(prints: DataFrame, side: int) -> DataFrame:
     """
     rows = prints.select("fingerprint", F.posexplode(F.array(*map(F.lit, variants()))).alias("bit", "mask")).select(
         "fingerprint", F.xxhash64("bit", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("variant"))
-    sizes = rows.groupBy("variant").agg(F.ceil(F.count("*") / side).cast("int").alias("sides"), F.count("*").alias("size"))
-    met = rows.join(sizes.where("size > 1"), "variant").withColumn("own", F.pmod(F.xxhash64("fingerprint"), "sides").cast("int"))
-    cells = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).select(
-        F.when(F.col("sides") == 1, F.col("variant")).otherwise(
-            F.xxhash64("variant", F.least("own", "other"), F.greatest("own", "other"))).alias("cell"), "fingerprint")
+    hot = rows.groupBy("variant").agg(F.count("*").alias("size")).where(F.col("size") > side).select(
+        "variant", F.ceil(F.col("size") / side).alias("sides"))
+    dealt = rows.join(hot, "variant", "left").withColumn("own", F.pmod(F.xxhash64("fingerprint"), "sides"))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1),
+                           lambda other: F.xxhash64("variant", F.least("own", other), F.greatest("own", other)))
+    cells = dealt.select(F.explode(F.coalesce(meetings, F.array("variant"))).alias("cell"), "fingerprint")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_cells(batches):
-            bounds = cell_bounds(batch.column("cell").to_numpy())
-            prints = batch.column("fingerprint").to_numpy().view(np.uint64)
-            first = np.arange(len(prints))
-            pairs = bounds[:-1][np.diff(bounds) == 2]
-            near = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= DISTANCE]
-            first[near + 1] = near
-            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-                if end - begin > 2:
-                    own = prints[begin:end]
-                    near = lambda row, others, own=own: np.bitwise_count(own[others] ^ own[row]) <= DISTANCE
-                    labels = grouped(np.arange(end - begin), near)
-                    _, least, group = np.unique(labels, return_index=True, return_inverse=True)
-                    first[begin:end] = begin + least[group]
+            cell, prints = batch.column("cell").to_numpy(), batch.column("fingerprint").to_numpy().view(np.uint64)
+            bounds = cell_bounds(cell)
+            sizes, first = np.diff(bounds), np.arange(len(prints))
+            close = np.repeat(sizes > SMALL, sizes)  # rows that may have a link
+            for step in range(1, min(int(sizes.max()), SMALL)):
+                near = np.flatnonzero((cell[step:] == cell[:-step]) & (np.bitwise_count(prints[step:] ^ prints[:-step]) <= DISTANCE))
+                close[near] = close[near + step] = True
+            for k in np.flatnonzero(np.logical_or.reduceat(close, bounds[:-1])):
+                rows = bounds[k] + np.flatnonzero(close[bounds[k]:bounds[k + 1]])
+                own = prints[rows]
+                labels = grouped(np.arange(len(own)), lambda row, others: np.bitwise_count(own[others] ^ own[row]) <= DISTANCE)
+                _, least, group = np.unique(labels, return_index=True, return_inverse=True)
+                first[rows] = rows[least[group]]
             some = np.flatnonzero(first != np.arange(len(first)))
             yield pa.RecordBatch.from_arrays([pa.array(prints[first[some]].view(np.int64)), pa.array(prints[some].view(np.int64))], ["a", "b"])
 
