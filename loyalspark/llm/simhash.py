@@ -83,7 +83,6 @@ def _links(prints: DataFrame, side: int) -> DataFrame:
     A variant with more than ``side`` fingerprints is dealt to several sides, and every two of them
     meet in a cell of their own.
     """
-    prints = prints.repartition(partitions(prints.sparkSession), "fingerprint")  # small rows, but many variants of each
     rows = prints.select("fingerprint", F.posexplode(F.array(*map(F.lit, variants()))).alias("bit", "mask")).select(
         "fingerprint", F.xxhash64("bit", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("variant"))
     hot = rows.groupBy("variant").agg(F.count("*").alias("size")).where(F.col("size") > side).select(
