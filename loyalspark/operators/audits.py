@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyalspark.functions.points import points
+from loyalspark.functions.points import month_of, points, year_of
 from loyalspark.operators import speed_layer as SL
 from loyalspark.operators.balances import keyed_view
 from loyalspark.operators.messages import TREATMENT_HEADLINE
@@ -34,31 +34,72 @@ def delta_timeline(folded: DataFrame, deltas: DataFrame) -> DataFrame:
     return first.unionByName(changes)
 
 
-def daily_replay(purchases: DataFrame, threshold: int = 199, min_year: int = 2015,
-                 hot_rows: int = SL.DEFAULT_HOT_ROWS) -> DataFrame:
-    """Campaign decisions under a batch run every midnight, beside those that exact points would give.
+def fold_by_day(keyed: DataFrame, hot_rows: int = SL.DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keyed purchases with their ``day`` of arrival, folded as under a batch run every midnight.
 
-    A purchase belongs to the day of its ``received_at`` (without one, to a last day of its own).  It
-    is folded against the totals of all earlier days, starting each day without stored deltas.
+    Each day starts without stored deltas, against the totals of all earlier days.
     """
-    arrived = F.coalesce(F.to_date("received_at"), F.lit("9999-12-31").cast("date"))
-    keyed = SL.keyed_purchases(purchases).withColumn("day", arrived)
     by_day = [*K, "day"]
     earlier = Window.partitionBy(*K).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     views = keyed.groupBy(*by_day).agg(F.sum("points").alias("_sum"), F.max("date").alias("_last")).select(
         *by_day, F.count("*").over(earlier).alias("_days"), F.sum("_sum").over(earlier).alias("_b_amount"),
         F.max("_last").over(earlier).alias("_b_maxdate"))
     hot = SL.find_hot_keys(keyed, hot_rows)
-    rows = SL.gated_rows(running_total(keyed, by_day, F.col("points"), "today"), None, None, hot)
     gate = SL.gate_columns(F.col("_days") > 0, F.col("_b_amount"), F.col("_b_maxdate"))
-    rows = rows.drop("balance", "increment", "mark").join(views, by_day).select("*", *gate)
-    folded = SL.fold_deltas(rows.drop("_days", "_b_amount", "_b_maxdate"), keys=by_day, chunked=hot is not None)
+    rows = SL.gated_rows(keyed, None, None, hot).drop("balance", "increment", "mark").join(views, by_day).select("*", *gate)
+    return SL.fold_deltas(rows.drop("_days", "_b_amount", "_b_maxdate"), keys=by_day, chunked=hot is not None)
+
+
+def daily_replay(purchases: DataFrame, threshold: int = 199, min_year: int = 2015,
+                 hot_rows: int = SL.DEFAULT_HOT_ROWS) -> DataFrame:
+    """Campaign decisions under a batch run every midnight, beside those that exact points would give.
+
+    A purchase belongs to the day of its ``received_at``; without one, to a last day of its own.
+    """
+    arrived = F.coalesce(F.to_date("received_at"), F.lit("9999-12-31").cast("date"))
+    keyed = SL.keyed_purchases(purchases).withColumn("day", arrived)
+    folded = fold_by_day(running_total(keyed, [*K, "day"], F.col("points"), "today"), hot_rows)
     exact = F.col("balance") + F.col("today")
     fires = lambda total: (total > threshold) & (F.col("year") >= min_year)
     return folded.select("seq", *K, "balance", "delta", exact.alias("exact"),
                          fires(F.col("balance") + F.col("delta")).alias("offered"), fires(exact).alias("due"))
 
 
+def lookup_answers(lookups: DataFrame, members: DataFrame, purchases: DataFrame,
+                   hot_rows: int = SL.DEFAULT_HOT_ROWS) -> DataFrame:
+    """The points of the current month that each card lookup showed, beside the exact ones at that moment.
+
+    Shown were the nightly batch ``balance`` and the speed layer's ``delta`` of the day.  Lookups of
+    cards without a member are left out.  ``seq`` follows ``received_at``, as both tell the arrival order.
+
+    Within a day a delta only grows, so the one at a given time is the largest so far.  Points and
+    deltas are summed up by minute first: a task sees one minute's purchases of a month, or its minutes.
+    """
+    holder = members.groupBy("cardnumber").agg(F.min("id").alias("member"))
+    asked = lookups.join(holder, "cardnumber").select(
+        "lookup_id", "member", year_of("asked_at").alias("year"), month_of("asked_at").alias("month"),
+        F.col("asked_at").alias("at"))
+    keyed = SL.keyed_purchases(purchases).where(F.col("received_at").isNotNull()).join(
+        asked.select(*K).distinct(), K, "left_semi").withColumn("day", F.to_date("received_at"))
+    seen = fold_by_day(keyed, hot_rows).select(
+        *K, F.col("received_at").alias("at"), "points", F.when(F.col("delta") > 0, F.col("delta")).alias("delta"))
+    rows = seen.unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("at")).withColumn(
+        "minute", F.hour("at") * 60 + F.minute("at"))
+
+    cell = [*K, "day", "minute"]
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    today = before([*K, "day"], ["minute"])
+    total = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    carried = rows.groupBy(*cell).agg(F.sum("points").alias("_points"), F.max("delta").alias("_delta")).select(
+        *cell, total("_points", before(K, ["day", "minute"])).alias("_all"), total("_points", today).alias("_today"),
+        F.max("_delta").over(today).alias("_held"))
+    upto = Window.partitionBy(*cell).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own = rows.select(*cell, "lookup_id", total("points", upto).alias("_points"), F.max("delta").over(upto).alias("_delta"))
+    return own.where(F.col("lookup_id").isNotNull()).join(carried, cell).select(
+        "lookup_id", *K, (F.col("_all") - F.col("_today")).alias("balance"),
+        F.coalesce(F.greatest("_held", "_delta"), F.lit(0)).alias("delta"), (F.col("_all") + F.col("_points")).alias("exact"))
+
+
 def offer_delivery(fired: DataFrame, published: DataFrame, stored: DataFrame,
                    headline: str = TREATMENT_HEADLINE) -> DataFrame:
     """Members and partners whose offers were not published as often as fired, or never stored."""

@@ -26,6 +26,13 @@ def daily_lambda_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         M.decode_purchase_events(read_table(spark, data_dir, "purchase_messages"), ("received_at",)))
 
 
+def lookup_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly points members were shown at each card lookup beside the exact ones at that moment."""
+    return audits.lookup_answers(
+        read_table(spark, data_dir, "card_lookups"), read_table(spark, data_dir, "members"),
+        M.decode_purchase_events(read_table(spark, data_dir, "purchase_messages"), ("received_at",)))
+
+
 def offer_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign offers lost, repeated or never stored between the rule and the offer table."""
     return audits.offer_delivery(

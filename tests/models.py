@@ -51,3 +51,20 @@ def fold_model(purchases, balances, deltas, ttl_seconds=None):
         out[r.seq] = (int(balance), int(inc), int(delta), maxdate, bool(accepted),
                       state[key][2] if key in state else None)
     return out
+
+
+def lives_model(purchases, balances, deltas, last_arrival, ttl_seconds):
+    """Every life of a delta, one purchase at a time: {(member, year, month, life): (amount, maxdate, written_at, expired)}."""
+    ttl, lives = timedelta(seconds=ttl_seconds), {}
+    for r in deltas.itertuples():
+        lives.setdefault((r.member, r.year, r.month), [(r.amount, r.maxdate, r.written_at)])
+    folded = fold_model(purchases, balances, deltas, ttl_seconds)
+    for r in purchases.sort_values("seq").itertuples():
+        delta, maxdate = folded[r.seq][2:4]
+        if delta > 0:
+            own = lives.setdefault((r.member, r.date.year, r.date.month), [])
+            if own and own[-1][2] + ttl > r.received_at:
+                own.pop()
+            own.append((delta, maxdate, r.received_at))
+    return {(*key, n): (None if _na(a) else int(a), None if _na(m) else m, w, w + ttl <= last_arrival)
+            for key, own in lives.items() for n, (a, m, w) in enumerate(own, 1)}

@@ -73,6 +73,38 @@ def test_daily_replay_equals_a_fold_for_each_day(spark, data_dir, hot_rows, monk
     assert (got.due == ((got.exact > 199) & (got.year >= 2015))).all()
 
 
+@FOLDERS
+@pytest.mark.parametrize("hot_rows", [2_000_000, 3])
+def test_lookup_answers_equal_a_replay_up_to_each_lookup(spark, data_dir, hot_rows):
+    """Besides the lookups there are, one in five purchases is looked up at the moment it arrives."""
+    purchases, members = purchases_of(spark, data_dir), read_table(spark, data_dir, "members")
+    cards = members.groupBy(F.col("id").alias("member")).agg(F.min("cardnumber").alias("cardnumber"))
+    lookups = read_table(spark, data_dir, "card_lookups")
+    own = purchases.join(cards, "member").where(F.date_format("date", "yyyyMM") == F.date_format("received_at", "yyyyMM"))
+    lookups = lookups.unionByName(own.select((-F.col("seq") - 1).alias("lookup_id"), "cardnumber",
+                                             F.col("received_at").alias("asked_at")).where("hash(lookup_id) % 5 = 0"))
+    pdf, holder = purchases.toPandas(), {}
+    for r in members.collect():
+        holder[r.cardnumber] = min(r.id, holder.get(r.cardnumber, r.id))
+    pdf["points"] = pdf.base_points + pdf.status_points.fillna(0)
+    by_member, expected = dict(list(pdf.groupby("member"))), {}
+    nothing = pd.DataFrame(columns=["member", "year", "month", "amount", "maxdate"])
+    for r in lookups.collect():
+        if r.cardnumber not in holder:
+            continue
+        member, at = holder[r.cardnumber], r.asked_at
+        p = by_member.get(member, pdf[:0])
+        p = p[(p.date.dt.year == at.year) & (p.date.dt.month == at.month) & (p.received_at <= at)]
+        old, today = p[p.received_at.dt.date < at.date()], p[p.received_at.dt.date == at.date()]
+        view = nothing if old.empty else pd.DataFrame(
+            [(member, at.year, at.month, old.points.sum(), old.date.max())], columns=nothing.columns)
+        deltas = [v[2] for _, v in sorted(fold_model(today, view, nothing).items()) if v[2] > 0]
+        expected[r.lookup_id] = (member, at.year, at.month, int(old.points.sum()), (deltas or [0])[-1], int(p.points.sum()))
+    got = audits.lookup_answers(lookups, members, purchases, hot_rows).collect()
+    assert len(got) == len(expected) and {r[0]: tuple(r[1:]) for r in got} == expected
+    assert any(v[4] for v in expected.values()) and any(v[3] for v in expected.values())
+
+
 @FOLDERS
 def test_offer_delivery_counts(spark, data_dir):
     def count(df):
