@@ -77,15 +77,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sigmas: float = 3
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if asked.num_rows and held.num_rows:
+            held = held.sort_by("vec_id")
             queries, exact = _matrix(asked["embedding"], size), _matrix(held["embedding"], size)
             ids, own = held["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+            starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))  # of the rows of each id
             codes = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
             for lo in range(0, len(own), 128):
                 some = queries[lo:lo + 128]
                 value, off = estimate(codes, held["norm"].to_numpy(), held["fit"].to_numpy(), some, turn, sigmas)
                 low = value - off
                 low[own[lo:lo + 128, None] == ids] = -np.inf
-                bar = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(some), -np.inf)
+                if len(starts) < len(ids):
+                    low = np.maximum.reduceat(low, starts, axis=1)
+                bar = np.partition(low, -k, axis=1)[:, -k] if len(starts) > k else np.full(len(some), -np.inf)
                 for q, row in enumerate(value + off >= bar[:, None]):
                     near = np.flatnonzero(row & (ids != own[lo + q]))
                     score = (exact[near] * some[q]).sum(axis=1)

@@ -113,6 +113,17 @@ def test_search_finds_the_nearest(spark):
     assert nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_counts_a_repeated_id_once(spark):
+    """Copies of the nearest vector under one id leave room for all other neighbours; other columns don't matter."""
+    vectors = np.random.default_rng(1).standard_normal((300, 32))
+    rows = [(i, v.tolist(), 0, 0, "") for i, v in enumerate(vectors)] + [(300, (2 * vectors[0]).tolist(), 1, 1, "x")] * 40
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, x int, rank int, code string")
+    got = [(r.vec_id, r.score) for r in nearest(df, F.col("vec_id") == 0, 20, sigmas=8.0).orderBy("rank").collect()]
+    score = np.append(vectors @ vectors[0], 2 * vectors[0] @ vectors[0])
+    expected = [i for i in np.argsort(-score, kind="stable").tolist() if i][:20]
+    assert [i for i, _ in got] == expected and np.allclose([s for _, s in got], score[expected])
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     path = os.path.join(data_root, "sf0.1")
     scored = queries.toxicity_scores(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id")
