@@ -39,6 +39,7 @@ def fold_by_day(keyed: DataFrame, hot_rows: int = SL.DEFAULT_HOT_ROWS) -> DataFr
 
     Each day starts without stored deltas, against the totals of all earlier days.
     """
+    keyed = SL.materialize(keyed)
     by_day = [*K, "day"]
     earlier = Window.partitionBy(*K).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     views = keyed.groupBy(*by_day).agg(F.sum("points").alias("_sum"), F.max("date").alias("_last")).select(
@@ -47,7 +48,8 @@ def fold_by_day(keyed: DataFrame, hot_rows: int = SL.DEFAULT_HOT_ROWS) -> DataFr
     hot = SL.find_hot_keys(keyed, hot_rows)
     gate = SL.gate_columns(F.col("_days") > 0, F.col("_b_amount"), F.col("_b_maxdate"))
     rows = SL.gated_rows(keyed, None, None, hot).drop("balance", "increment", "mark").join(views, by_day).select("*", *gate)
-    return SL.fold_deltas(rows.drop("_days", "_b_amount", "_b_maxdate"), keys=by_day, chunked=hot is not None)
+    return SL.fold_deltas(rows.drop("_days", "_b_amount", "_b_maxdate"), keys=by_day,
+                          checkpoint=hot is not None, chunked=hot is not None)
 
 
 def daily_replay(purchases: DataFrame, threshold: int = 199, min_year: int = 2015,

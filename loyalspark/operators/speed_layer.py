@@ -318,8 +318,7 @@ def gated_rows(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
 
 
 def delta_fold(purchases: DataFrame, balances: DataFrame | None, deltas: DataFrame | None,
-               hot_rows: int | None = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = (),
-               checkpoint: bool = True) -> DataFrame:
+               hot_rows: int | None = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed state: fold purchases in arrival order into each month's delta.
 
     ``purchases`` are decoded purchases (``seq, member, date, base_points,
@@ -329,9 +328,11 @@ def delta_fold(purchases: DataFrame, balances: DataFrame | None, deltas: DataFra
     ``hot_rows=None`` skips the key-size pass, for inputs whose size is
     already bounded (a rate-capped micro-batch).
     """
-    p = keyed_purchases(purchases)
+    p = keyed_purchases(purchases).select(*dict.fromkeys(["seq", *K, "points", "date", *keep]))
+    if hot_rows is not None:
+        p = materialize(p)  # decoded once, for the key sizes and for the fold
     hot = find_hot_keys(p, hot_rows)
-    folded = fold_deltas(gated_rows(p, balances, deltas, hot), checkpoint=checkpoint,
+    folded = fold_deltas(gated_rows(p, balances, deltas, hot), checkpoint=hot is not None,
                          chunked=hot is not None)
     return folded.select(*FOLD_COLUMNS, *keep)
 
