@@ -126,6 +126,22 @@ def test_triggers_keep_to_the_cap_and_to_arrival_order(spark, tmp_path):
     assert nothing.latestOffset() == nothing.initialOffset()
 
 
+def test_a_row_group_is_read_once_for_all_its_triggers(spark, tmp_path):
+    """Later triggers need neither the list of files nor the file again (made-up messages)."""
+    from loyalspark import schemas
+    from loyalspark.streaming.topics import TopicReader
+    spark.createDataFrame([(s, 0, None, f"m{s}", None) for s in range(50)], schemas.PURCHASE_MESSAGES).coalesce(1).write.parquet(str(tmp_path / "topic"))
+    reader = TopicReader({"path": str(tmp_path / "topic"), "startingOffsets": "earliest", "maxPerPartition": "10"})
+    start, values = reader.initialOffset(), []
+    for _ in range(5):
+        end = reader.latestOffset()
+        values += [v for part in reader.partitions(start, end) for rows in reader.read(part) for v in rows["value"].to_pylist()]
+        start = end
+        for file in (tmp_path / "topic").glob("*.parquet"):
+            file.unlink()
+    assert values == [f"m{s}" for s in range(50)]
+
+
 def test_tail_shows_only_what_arrives_after_its_start(spark, tmp_path):
     from loyalspark import schemas
     from loyalspark.streaming.topics import purchase_source
