@@ -32,6 +32,15 @@ def test_restarts_carry_the_state(spark, sf0001, tmp_path):
     assert left[0][0] == rows(speed.campaign_rule(spark, sf0001).toPandas())
 
 
+def test_a_trigger_costs_what_its_messages_need(spark, sf0001, tmp_path):
+    """The views are in the state from the first trigger on, in one partition for each core."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = streaming.run_campaign(spark, sf0001, str(tmp_path))[0]["stateOperators"][0]
+    known = read_table(spark, sf0001, "monthly_balances").select("member", "year", "month").distinct().count()
+    assert first["numRowsTotal"] >= known and first["numStateStoreInstances"] == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_throughput_report_covers_all_messages(spark, sf0001):
     report = streaming.stream_throughput_report(spark, sf0001).toPandas()
     assert report["messages"].sum() == read_table(spark, sf0001, "purchase_messages").count()
