@@ -41,6 +41,18 @@ def test_a_trigger_costs_what_its_messages_need(spark, sf0001, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_a_trigger_writes_its_results_in_one_pass(spark, sf0001, tmp_path):
+    """Offers, deltas and rejects of a micro-batch come from one task each, and all refused messages are kept."""
+    from loyalspark.operators import messages as M
+    from loyalspark.streaming import campaign
+    triggers = streaming.run_campaign(spark, sf0001, str(tmp_path), per_partition=60)
+    files = [str(f) for f in (tmp_path / "results").rglob("batch_id=[0-9]*/*.parquet")]
+    assert len(triggers) > 1 and files and len(files) == len({f.rsplit("/", 1)[0] for f in files}) <= 3 * len(triggers)
+    refused = M.evaluate_purchase_events(read_table(spark, sf0001, "purchase_messages")).where("reason IS NOT NULL")
+    kept = campaign.read_results(spark, str(tmp_path), "rejects")
+    assert rows(kept.select("seq", "value", "reason").toPandas()) == rows(refused.select("seq", "value", "reason").toPandas())
+
+
 def test_throughput_report_covers_all_messages(spark, sf0001):
     report = streaming.stream_throughput_report(spark, sf0001).toPandas()
     assert report["messages"].sum() == read_table(spark, sf0001, "purchase_messages").count()
