@@ -59,7 +59,8 @@ def daily_replay(purchases: DataFrame, threshold: int = 199, min_year: int = 201
     A purchase belongs to the day of its ``received_at``; without one, to a last day of its own.
     """
     arrived = F.coalesce(F.to_date("received_at"), F.lit("9999-12-31").cast("date"))
-    keyed = SL.keyed_purchases(purchases).withColumn("day", arrived)
+    keyed = SL.materialize(SL.keyed_purchases(purchases).withColumn("day", arrived).select(
+        "seq", *K, "day", "date", "points"))  # decoded once, for all passes of the running total
     folded = fold_by_day(running_total(keyed, [*K, "day"], F.col("points"), "today"), hot_rows)
     exact = F.col("balance") + F.col("today")
     fires = lambda total: (total > threshold) & (F.col("year") >= min_year)

@@ -149,3 +149,20 @@ def test_blocks_hold_many_rows_however_far_apart_seq_is(spark):
         rows = spark.range(5_000).select((F.col("id") * step).alias("seq"))
         sizes = [r["count"] for r in running.seq_blocks(rows, 500).groupBy("_block").count().collect()]
         assert len(sizes) == 10 and max(sizes) <= 600 and sum(sizes) == 5_000
+
+
+def test_replay_decodes_each_purchase_once(spark):
+    """Its passes read the decoded purchases, not the messages again (made-up purchases)."""
+    decoded = spark.sparkContext.accumulator(0)
+
+    def decode(seq: int) -> int:
+        decoded.add(1)
+        return 10
+
+    made = spark.range(40).select(
+        F.col("id").alias("seq"), (F.col("id") % 4).alias("member"), F.lit(0).alias("status_points"),
+        F.expr("TIMESTAMP_NTZ '2017-06-01 08:00:00' + make_dt_interval(0, cast(id AS int))").alias("date"))
+    purchases = made.withColumn("received_at", F.col("date")).withColumn(
+        "base_points", F.udf(decode, "bigint")("seq"))
+    replay = audits.daily_replay(purchases).toPandas()
+    assert decoded.value == 40 and len(replay) == 40 and replay["exact"].max() == 100
