@@ -232,3 +232,18 @@ def test_streamed_points_outlast_a_refresh(spark, tmp_path, switches):
     if 3 in switches:
         cycle.refresh(log, cut_seq=2)
     assert {(r.member, r.total) for r in cycle.served().collect()} == {(1, 70), (2, 116), (3, 5)}
+
+
+def test_a_micro_batch_needs_only_the_record_before_it(spark, tmp_path):
+    """However many micro-batches there were, the next one reads one record of progress (made-up messages)."""
+    from loyalspark import schemas
+    from loyalspark.streaming.lambda_cycle import LambdaCycle
+    empty = lambda schema: spark.createDataFrame([], schema)
+    topic = spark.createDataFrame([(s, 0, None, "refused", datetime.datetime(2017, 6, s)) for s in (1, 2)], schemas.PURCHASE_MESSAGES)
+    cycle = LambdaCycle(spark, str(tmp_path), topic, empty(schemas.MONTHLY_BALANCES), empty(schemas.DELTA_BALANCES))
+    cycle.take(topic.where("seq = 1"), 0)
+    for file in (tmp_path / "taken" / "batch_id=-1").glob("*.parquet"):
+        file.write_text("made unreadable for this test")
+    cycle.take(topic.where("seq = 2"), 1)
+    cycle.take(topic.where("seq > 2"), 2)
+    assert cycle._taken(3) == {"version": 0, "last": 2}
