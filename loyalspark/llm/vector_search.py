@@ -2,8 +2,9 @@
 
 A vector is rotated and only the signs of its components are kept.  With two correction scalars (its
 length, and how far the signs are from the rotated direction) a packed code gives an unbiased
-estimate of an inner product and a bound of its error.  Exact products are computed only for vectors
-whose upper bound reaches the k-th largest lower bound.
+estimate of an inner product and a bound of its error.  Vectors whose upper bound reaches the k-th
+largest lower bound are multiplied in single precision, all of a block at once.  The few that may
+still be among the k nearest get their exact product.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 4_096
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -44,6 +46,31 @@ def estimate(codes, norms, fit, queries, turn, sigmas: float) -> tuple[np.ndarra
     return value, np.linalg.norm(turned, axis=1)[:, None] * spread.astype(np.float32) + 1e-5 * norms.astype(np.float32)
 
 
+def within_reach(value: np.ndarray, off: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors may be among the ``k`` nearest of each query, given their products to within ``off``.
+
+    ``ids`` ascend; rows of one id count once, and those with the query's ``own`` id not at all.
+    """
+    others = ids != own[:, None]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))  # of the rows of each id
+    if len(starts) <= k:
+        return others
+    low = np.where(others, value - off, -np.inf)
+    if len(starts) < len(ids):
+        low = np.maximum.reduceat(low, starts, axis=1)
+    return others & (value + off >= np.partition(low, -k, axis=1)[:, -k, None])
+
+
+def candidates(queries, own, vectors, ids, coded: tuple, turn, k: int, sigmas: float) -> np.ndarray:
+    """Which vectors (queries by vectors) need an exact product to find the ``k`` nearest; ``coded`` is from ``encode``."""
+    left = within_reach(*estimate(*coded, queries, turn, sigmas), ids, own, k)
+    some = np.flatnonzero(left.any(axis=0))
+    queries, norms = queries.astype(np.float32), coded[1][some].astype(np.float32)
+    value = queries @ vectors[some].astype(np.float32).T
+    left[:, some] &= within_reach(value, 1e-5 * np.linalg.norm(queries, axis=1)[:, None] * norms, ids[some], own, k)
+    return left
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sigmas: float = 3.0) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row that ``is_query`` marks.
 
@@ -57,7 +84,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sigmas: float = 3
     one candidate with the best of their scores.  Other columns are not read.
     """
     part = F.col("embedding")
-    good = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), part.cast("array<double>").alias("embedding"),
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType(), True) else "array<double>"
+    good = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), part.cast(kind).alias("embedding"),
                            F.coalesce(is_query, F.lit(False)).alias("asks"))
             .where(F.col("vec_id").isNotNull() & F.exists(part, lambda x: x != 0)
                    & F.forall(part, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))))
@@ -80,19 +108,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sigmas: float = 3
             held = held.sort_by("vec_id")
             queries, exact = _matrix(asked["embedding"], size), _matrix(held["embedding"], size)
             ids, own = held["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-            starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))  # of the rows of each id
             codes = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            coded = codes, held["norm"].to_numpy(), held["fit"].to_numpy()
             for lo in range(0, len(own), 128):
                 some = queries[lo:lo + 128]
-                value, off = estimate(codes, held["norm"].to_numpy(), held["fit"].to_numpy(), some, turn, sigmas)
-                low = value - off
-                low[own[lo:lo + 128, None] == ids] = -np.inf
-                if len(starts) < len(ids):
-                    low = np.maximum.reduceat(low, starts, axis=1)
-                bar = np.partition(low, -k, axis=1)[:, -k] if len(starts) > k else np.full(len(some), -np.inf)
-                for q, row in enumerate(value + off >= bar[:, None]):
-                    near = np.flatnonzero(row & (ids != own[lo + q]))
-                    score = (exact[near] * some[q]).sum(axis=1)
+                for q, row in enumerate(candidates(some, own[lo:lo + 128], exact, ids, coded, turn, k, sigmas)):
+                    near = np.flatnonzero(row)
+                    score = (exact[near].astype(np.float64) * some[q]).sum(axis=1)
                     best = np.lexsort((ids[near], -score))
                     best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])][:k]
                     found.append((np.full(len(best), own[lo + q]), ids[near][best], score[best]))
@@ -100,7 +122,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sigmas: float = 3
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
     block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    held = (good.mapInArrow(coded, "vec_id long, embedding array<double>, code binary, norm double, fit double")
+    held = (good.mapInArrow(coded, f"vec_id long, embedding {kind}, code binary, norm double, fit double")
             .withColumn("x", block(across, 1)).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
     asked = (good.where("asks").select("vec_id", "embedding").withColumn("y", block(down, 2))
              .withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))

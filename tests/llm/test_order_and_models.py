@@ -15,7 +15,8 @@ from loyalspark.llm.license_scan import fit_license_model, license_notices
 from loyalspark.llm.mixing import block_slots, mix_sources
 from loyalspark.llm.packing import byte_tokenizer, encode, pack_documents, plan_sequences
 from loyalspark.llm.toxicity import fit_toxicity
-from loyalspark.llm.vector_search import nearest
+from loyalspark.llm.vector_search import candidates, nearest, rotation
+from loyalspark.llm.vector_search import encode as encode_vectors
 
 
 def test_encoder_gives_the_tokenizers_ids():
@@ -124,6 +125,16 @@ def test_search_counts_a_repeated_id_once(spark):
     assert [i for i, _ in got] == expected and np.allclose([s for _, s in got], score[expected])
 
 
+def test_few_vectors_need_an_exact_product():
+    """Short vectors without any structure are the hardest to tell apart by their codes."""
+    vectors = np.random.default_rng(2).standard_normal((5000, 64)).astype(np.float32)
+    ids, turn = np.arange(5000), rotation(64)
+    left = candidates(vectors[:50], ids[:50], vectors, ids, encode_vectors(vectors, turn), turn, 20, 3.0)
+    score = vectors[:50].astype(float) @ vectors.T.astype(float)
+    score[ids[:50], ids[:50]] = -np.inf
+    assert left.sum() <= 50 * 25 and np.take_along_axis(left, np.argsort(-score)[:, :20], axis=1).all()
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     path = os.path.join(data_root, "sf0.1")
     scored = queries.toxicity_scores(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id")
